@@ -3,10 +3,10 @@
 Rows carry no identity of their own, so a row ``v`` of the batch is new only
 beyond the number of copies of ``v`` already loaded: after the append the
 table holds ``max(loaded(v), batch(v))`` copies, and appending the same batch
-again adds nothing. Both sides are reduced to one count per content with
-partial aggregation before any shuffle, so a content repeated millions of
-times costs one row in the join; the missing copies are then regenerated in
-bounded chunks that are spread over tasks.
+again adds nothing. Both sides are tagged, unioned and reduced to one count
+pair per content in a single aggregation that combines partially before the
+shuffle, so a content repeated millions of times costs one row per map task.
+The missing copies are then regenerated in bounded chunks spread over tasks.
 """
 
 from __future__ import annotations
@@ -14,29 +14,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawhouse.functions.keys import null_safe_equal
-
 COPY_CHUNK = 1_000_000
 
 
-def content_counts(df: DataFrame, cols: list[str], name: str) -> DataFrame:
-    """One row per distinct content of ``cols`` (NULL equal to NULL) with its row count."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+def content_counts(first: DataFrame, second: DataFrame, cols: list[str],
+                   first_name: str = "n_first", second_name: str = "n_second") -> DataFrame:
+    """One row per distinct content of ``cols`` in either frame (NULL equal to NULL) with both row counts."""
+    tagged = first.select(*cols, F.lit(1).alias("_a"), F.lit(0).alias("_b")).unionByName(
+        second.select(*cols, F.lit(0).alias("_a"), F.lit(1).alias("_b"))
+    )
+    return tagged.groupBy(*cols).agg(
+        F.sum("_a").cast("long").alias(first_name), F.sum("_b").cast("long").alias(second_name)
+    )
 
 
 def missing_copies(loaded: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
     """Per content: how many copies the batch adds beyond what is loaded (only positive counts)."""
-    have = content_counts(loaded, cols, "_have").select([F.col(c).alias(f"_l_{c}") for c in cols] + ["_have"])
-    want = content_counts(batch, cols, "_want")
-    joined = want.join(have, null_safe_equal([want[c] for c in cols], [have[f"_l_{c}"] for c in cols]), "left")
-    return (
-        joined.select(*cols, (F.col("_want") - F.coalesce(F.col("_have"), F.lit(0))).alias("_add"))
-        .filter(F.col("_add") > 0)
-    )
+    counts = content_counts(loaded, batch, cols, "_have", "_want")
+    return counts.select(*cols, (F.col("_want") - F.col("_have")).alias("_add")).filter(F.col("_add") > 0)
 
 
 def expand_copies(counted: DataFrame, cols: list[str], count_col: str = "_add") -> DataFrame:
-    """Turn (content, k) rows into k copies of the content, in chunks of at most COPY_CHUNK."""
+    """Turn (content, k) rows into k copies of the content, in chunks of at most COPY_CHUNK.
+
+    The chunk rows are spread by hash before the second explode, so one content
+    with a huge count is regenerated by many tasks, not one.
+    """
     spark = counted.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     chunks = counted.withColumn(
