@@ -42,11 +42,6 @@ def ingest_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = csv_lines.load_flat_csv(read_table(spark, folder, "flat_csv_lines"), _flat_columns(spark, folder))
-    return rows
-
-
-def load_flat_csv_written(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the CSV lines, write quarantined files and accepted rows as tables, return the flat table."""
     rows, quarantine = csv_lines.load_flat_csv(read_table(spark, folder, "flat_csv_lines"),
                                                _flat_columns(spark, folder))
