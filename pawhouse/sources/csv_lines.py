@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pawhouse.schemas import spark_type_for_declared
 
 # One CSV field with the comma before it: a quoted field ("" escapes a quote) or a run of non-commas.
-FIELD_PATTERN = r'(^|,)("([^"]|"")*"|[^,]*)'
+# Possessive loops over character classes keep the matcher iterative on very long fields.
+FIELD_PATTERN = r'(^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 DATE_FORMAT = "M/d/yyyy"
 
 
