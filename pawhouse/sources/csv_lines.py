@@ -61,33 +61,43 @@ def convert(value: Column, data_type: str) -> Column:
     return text.try_cast(spark_type_for_declared(t))
 
 
+def _is_text(data_type: str) -> bool:
+    t = data_type.strip().lower()
+    return t.startswith("varchar") or t == "text"
+
+
 def parsed_records(lines: DataFrame, columns: list[dict]) -> DataFrame:
-    """One row per record (header skipped): file_name, line_number, the field texts and a bad flag.
+    """One row per record (header skipped): file_name, line_number, n_fields, bad, _texts and typed columns.
 
-    Columns: file_name, line_number, n_fields, bad, and for every declared
-    column ``c``: ``c`` (typed value) and ``_t_c`` (field text).
+    ``_texts`` holds the unquoted field texts; every declared column ``c`` is
+    its typed value (NULL when the record has the wrong number of fields).
+    The steps are separate projections so that each generated method stays
+    small: the per-field rules are one lambda over the field array, not one
+    copy per column.
     """
     n = len(columns)
     raw, whole = split_fields(F.col("line"))
-    records = lines.filter(F.col("line_number") > 1).select(
+    split = lines.filter(F.col("line_number") > 1).select(
         "file_name", "line_number", raw.alias("_raw"), whole.alias("_whole")
     )
-    texts, typed, failures = [], [], []
-    for i, c in enumerate(columns, start=1):
-        r = F.try_element_at(F.col("_raw"), F.lit(i))
-        text = field_value(r)
-        value = convert(text, c["data_type"])
-        texts.append(text.alias(f"_t_{c['column_name']}"))
-        typed.append(F.when(F.size("_raw") == n, value).alias(c["column_name"]))
-        failures.append(field_is_malformed(r) | ((text.isNotNull() & (text != "")) & value.isNull()))
-    any_failure = F.lit(False)
-    for f in failures:
-        any_failure = any_failure | F.coalesce(f, F.lit(False))
-    n_fields = F.size("_raw")
-    bad = (n_fields != n) | (~F.col("_whole")) | any_failure
-    return records.select(
-        "file_name", "line_number", n_fields.alias("n_fields"), bad.alias("bad"), *typed, *texts,
+    fields = split.select(
+        "file_name", "line_number", F.size("_raw").alias("n_fields"),
+        F.transform("_raw", field_value).alias("_texts"),
+        ((~F.col("_whole")) | F.exists("_raw", field_is_malformed)).alias("_malformed"),
+    )
+    typed = fields.select(
+        "file_name", "line_number", "n_fields", "_texts", "_malformed",
+        *[F.when(F.col("n_fields") == n, convert(F.col("_texts")[i], c["data_type"])).alias(c["column_name"])
+          for i, c in enumerate(columns)],
     )
+    failures = F.lit(False)
+    for i, c in enumerate(columns):
+        if not _is_text(c["data_type"]):
+            text = F.col("_texts")[i]
+            failures = failures | (text.isNotNull() & (text != "") & F.col(c["column_name"]).isNull())
+    bad = (F.col("n_fields") != n) | F.col("_malformed") | F.coalesce(failures, F.lit(False))
+    return typed.select("file_name", "line_number", "n_fields", bad.alias("bad"), "_texts",
+                        *[c["column_name"] for c in columns])
 
 
 def file_quarantine(records: DataFrame) -> DataFrame:
@@ -119,13 +129,11 @@ def dq_decimal(lines: DataFrame, columns: list[dict]) -> DataFrame:
     fractional digits are rounded half-up and are no violation on their own.
     """
     records = parsed_records(lines, columns).filter(F.col("n_fields") == len(columns))
-    numeric = [c for c in columns if c["data_type"].strip().lower().startswith("numeric")]
+    numeric = [(i, c) for i, c in enumerate(columns) if c["data_type"].strip().lower().startswith("numeric")]
     checks = F.array(*[
-        F.when(F.col(f"_t_{c['column_name']}").isNotNull() & (F.col(f"_t_{c['column_name']}") != "")
-               & F.col(c["column_name"]).isNull(),
-               F.struct(F.lit(c["column_name"]).alias("column_name"),
-                        F.col(f"_t_{c['column_name']}").alias("value")))
-        for c in numeric
+        F.when(F.col("_texts")[i].isNotNull() & (F.col("_texts")[i] != "") & F.col(c["column_name"]).isNull(),
+               F.struct(F.lit(c["column_name"]).alias("column_name"), F.col("_texts")[i].alias("value")))
+        for i, c in numeric
     ])
     return records.select("file_name", "line_number", F.explode(F.array_compact(checks)).alias("v")).select(
         "file_name", "line_number", "v.column_name", "v.value"
