@@ -87,13 +87,13 @@ def parsed_records(lines: DataFrame, columns: list[dict]) -> DataFrame:
     )
     typed = fields.select(
         "file_name", "line_number", "n_fields", "_texts", "_malformed",
-        *[F.when(F.col("n_fields") == n, convert(F.col("_texts")[i], c["data_type"])).alias(c["column_name"])
+        *[F.when(F.col("n_fields") == n, convert(F.get("_texts", i), c["data_type"])).alias(c["column_name"])
           for i, c in enumerate(columns)],
     )
     failures = F.lit(False)
     for i, c in enumerate(columns):
         if not _is_text(c["data_type"]):
-            text = F.col("_texts")[i]
+            text = F.get("_texts", i)
             failures = failures | (text.isNotNull() & (text != "") & F.col(c["column_name"]).isNull())
     bad = (F.col("n_fields") != n) | F.col("_malformed") | F.coalesce(failures, F.lit(False))
     return typed.select("file_name", "line_number", "n_fields", bad.alias("bad"), "_texts",
@@ -131,8 +131,8 @@ def dq_decimal(lines: DataFrame, columns: list[dict]) -> DataFrame:
     records = parsed_records(lines, columns).filter(F.col("n_fields") == len(columns))
     numeric = [(i, c) for i, c in enumerate(columns) if c["data_type"].strip().lower().startswith("numeric")]
     checks = F.array(*[
-        F.when(F.col("_texts")[i].isNotNull() & (F.col("_texts")[i] != "") & F.col(c["column_name"]).isNull(),
-               F.struct(F.lit(c["column_name"]).alias("column_name"), F.col("_texts")[i].alias("value")))
+        F.when(F.get("_texts", i).isNotNull() & (F.get("_texts", i) != "") & F.col(c["column_name"]).isNull(),
+               F.struct(F.lit(c["column_name"]).alias("column_name"), F.get("_texts", i).alias("value")))
         for i, c in numeric
     ])
     return records.select("file_name", "line_number", F.explode(F.array_compact(checks)).alias("v")).select(
