@@ -70,12 +70,9 @@ class _Writer:
             raise LoadInterrupted(f"stopped after {self.writes} table writes")
 
 
-def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None) -> None:
-    """Load one flat batch into the warehouse held by ``store``.
-
-    ``stop_after`` stops the load after that many table writes, to exercise restarts.
-    """
-    w = _Writer(store, stop_after)
+def load_dimensions(store: TableStore, flat: DataFrame, writer: _Writer | None = None) -> tuple[DataFrame, DataFrame]:
+    """Upsert the eight dimensions with one flat batch, parents first; return the written stores and suppliers."""
+    w = writer or _Writer(store, None)
     breeds_in = flat.select(F.col("customer_pet_breed").alias("breed_name")).filter(F.col("breed_name").isNotNull())
     breeds = w.write("dim_pet_breed", _stable_ids(store.read("dim_pet_breed"), breeds_in, ["breed_name"],
                                                   "pet_breed_id").select("pet_breed_id", "breed_name"))
@@ -90,6 +87,16 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
                                                    "pet_category_id").select("pet_category_id", "category_name"))
     w.write("dim_product", _upserted(store.read("dim_product"), dims.dim_product(flat, cats), "product_id"))
     w.write("dim_date", _upserted(store.read("dim_date"), dims.dim_date(flat), "date_id"))
+    return stores, suppliers
+
+
+def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None) -> None:
+    """Load one flat batch into the warehouse held by ``store``.
+
+    ``stop_after`` stops the load after that many table writes, to exercise restarts.
+    """
+    w = _Writer(store, stop_after)
+    stores, suppliers = load_dimensions(store, flat, w)
     store.write("fact_reconciliation", fact_reconciliation(flat))
 
     content = fact_content(flat, stores, suppliers)

@@ -11,11 +11,12 @@ earlier rows. Nothing is deleted: an unfinished folder is simply ignored.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
-_LOAD = re.compile(r"^load(\d{6})$")
+_LOAD = re.compile(r"^load(\d{6})(?:-[0-9a-f]{8})?$")
 
 
 class TableStore:
@@ -79,6 +80,22 @@ class TableStore:
         paths = self.load_paths(name)
         return self.spark.read.parquet(*paths) if paths else None
 
+    def load_done(self, name: str, load_number: int) -> bool:
+        """Whether a finished load folder with this number exists."""
+        return any(n == load_number and ok for n, _, ok in self._children(self.table_path(name), _LOAD))
+
+    def append_once(self, name: str, df: DataFrame, load_number: int) -> bool:
+        """Write ``df`` as load ``load_number`` unless a finished load of that number exists.
+
+        A retried attempt writes to a fresh folder, so a folder left unfinished
+        by a crash is never written into. Returns whether rows were written.
+        """
+        if self.load_done(name, load_number):
+            return False
+        path = f"{self.table_path(name)}/load{load_number:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return True
+
     def append(self, name: str, df: DataFrame, load_number: int | None = None) -> str:
         """Write ``df`` as a new load folder of an append-only table."""
         n = load_number or self.next_load_number(name)
