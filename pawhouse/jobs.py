@@ -211,9 +211,9 @@ def repeated_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # Marts
 
 def _mart_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The flat rows and their fact measures; store and supplier ids are not needed by these marts."""
     flat = _base(spark, folder)
-    content, _, _ = _fact_inputs(flat)
-    return flat, content
+    return flat, fact.fact_content(flat, None, None)
 
 
 def mart_product_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,27 +241,35 @@ def mart_time_sales(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_time_sales(f, dims.dim_date(flat))
 
 
+def _store_fact(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    stores = dims.dim_store(flat)
+    return fact.fact_content(flat, stores, None), stores
+
+
+def _supplier_fact(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    suppliers = dims.dim_supplier(flat)
+    return fact.fact_content(flat, None, suppliers), suppliers
+
+
 def mart_store_sales(spark: SparkSession, folder: str) -> DataFrame:
-    flat = _base(spark, folder)
-    f, stores, _ = _fact_inputs(flat)
+    f, stores = _store_fact(_base(spark, folder))
     return marts.mart_store_sales(f, stores)
 
 
 def mart_store_sales_all(spark: SparkSession, folder: str) -> DataFrame:
-    flat = _base(spark, folder)
-    f, stores, _ = _fact_inputs(flat)
+    f, stores = _store_fact(_base(spark, folder))
     return marts.mart_store_sales_all(f, stores)
 
 
 def mart_supplier_sales(spark: SparkSession, folder: str) -> DataFrame:
     flat = _base(spark, folder)
-    f, _, suppliers = _fact_inputs(flat)
+    f, suppliers = _supplier_fact(flat)
     return marts.mart_supplier_sales(f, suppliers, dims.dim_product(flat))
 
 
 def mart_supplier_sales_all(spark: SparkSession, folder: str) -> DataFrame:
     flat = _base(spark, folder)
-    f, _, suppliers = _fact_inputs(flat)
+    f, suppliers = _supplier_fact(flat)
     return marts.mart_supplier_sales_all(f, suppliers, dims.dim_product(flat))
 
 
@@ -342,15 +350,12 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> Data
 
 
 def approx_sale_price_quantiles_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    flat = _base(spark, folder)
-    f, _, _ = _fact_inputs(flat)
+    f, _ = _store_fact(_base(spark, folder))
     return approx.approx_sale_price_quantiles_by_store(f)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
-    flat = _base(spark, folder)
-    f, _, _ = _fact_inputs(flat)
-    return approx.approx_top_products(f)
+    return approx.approx_top_products(fact.fact_content(_base(spark, folder), None, None))
 
 
 # Whole loads

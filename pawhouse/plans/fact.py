@@ -45,24 +45,39 @@ def _state_match(flat_state: Column, dim_state: Column, state_match: str) -> Col
     raise ValueError(f"state_match must be 'exact' or 'blank', not {state_match!r}")
 
 
-def fact_content(flat: DataFrame, stores: DataFrame, suppliers: DataFrame, state_match: str = "exact") -> DataFrame:
-    """Fact rows without sale_id: dimension keys and measures of every matching flat row."""
+def fact_content(flat: DataFrame, stores: DataFrame | None, suppliers: DataFrame | None,
+                 state_match: str = "exact") -> DataFrame:
+    """Fact rows without sale_id: dimension keys and measures of every matching flat row.
+
+    ``stores`` or ``suppliers`` may be None when that id is not needed and the
+    dimension was built from these same flat rows with exact matching: every
+    matchable row then matches exactly one member, so the join would neither
+    drop nor repeat a row, and the id column is left NULL instead.
+    """
     f = matchable(flat.select(*_FLAT_FOR_FACT)).alias("f")
-    s = stores.select("store_id", "name", "city", "state").alias("s")
-    p = suppliers.select("supplier_id", "name", "contact").alias("p")
-    store_cond = (
-        (F.col("f.store_name") == F.col("s.name"))
-        & (F.col("f.store_city") == F.col("s.city"))
-        & _state_match(F.col("f.store_state"), F.col("s.state"), state_match)
-    )
-    supplier_cond = (F.col("f.supplier_name") == F.col("p.name")) & (F.col("f.supplier_contact") == F.col("p.contact"))
-    joined = f.join(s, store_cond, "inner").join(p, supplier_cond, "inner")
+    joined = f
+    store_id = F.lit(None).cast("int")
+    supplier_id = F.lit(None).cast("int")
+    if stores is not None:
+        s = stores.select("store_id", "name", "city", "state").alias("s")
+        store_cond = (
+            (F.col("f.store_name") == F.col("s.name"))
+            & (F.col("f.store_city") == F.col("s.city"))
+            & _state_match(F.col("f.store_state"), F.col("s.state"), state_match)
+        )
+        joined = joined.join(s, store_cond, "inner")
+        store_id = F.col("s.store_id")
+    if suppliers is not None:
+        p = suppliers.select("supplier_id", "name", "contact").alias("p")
+        supplier_cond = (F.col("f.supplier_name") == F.col("p.name")) & (F.col("f.supplier_contact") == F.col("p.contact"))
+        joined = joined.join(p, supplier_cond, "inner")
+        supplier_id = F.col("p.supplier_id")
     return joined.select(
         F.col("f.sale_customer_id").alias("customer_id"),
         F.col("f.sale_seller_id").alias("seller_id"),
         F.col("f.sale_product_id").alias("product_id"),
-        F.col("s.store_id").alias("store_id"),
-        F.col("p.supplier_id").alias("supplier_id"),
+        store_id.alias("store_id"),
+        supplier_id.alias("supplier_id"),
         date_key(F.col("f.sale_date")).alias("date_id"),
         F.col("f.sale_quantity").alias("sale_quantity"),
         F.col("f.sale_total_price").alias("sale_total_price"),
