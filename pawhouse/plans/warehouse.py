@@ -16,17 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawhouse.functions.keys import null_safe_equal
-from pawhouse.operators.dense_ids import dense_ids
+from pawhouse.operators.dense_ids import dense_ids, sequential_ids
 from pawhouse.operators.idempotent_append import rows_to_append
 from pawhouse.operators.stable_ids import attach_ids, extend_ids
 from pawhouse.operators.upsert import upsert
 from pawhouse.plans import dims, marts
-from pawhouse.plans.fact import fact_content, fact_reconciliation, with_sale_ids
+from pawhouse.plans.fact import FACT_COLUMNS, fact_content, fact_reconciliation
 from pawhouse.schemas import FACT_CONTENT_COLUMNS, LOAD_ORDER
 from pawhouse.sinks.store import TableStore
 
-# Sale ids of one load are (load number << 48) plus a position below 2**48.
-_LOAD_SHIFT = 48
 MART_NAMES = [
     "mart_product_sales", "mart_customer_sales", "mart_time_sales",
     "mart_store_sales", "mart_supplier_sales", "mart_product_quality",
@@ -108,11 +106,16 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
         days = content.select(F.col("date_id").alias("_day")).distinct()
         touched = loaded.join(days, null_safe_equal([loaded["date_id"]], [days["_day"]]), "left_semi")
         new_rows = rows_to_append(touched.select(*FACT_CONTENT_COLUMNS), content, FACT_CONTENT_COLUMNS)
-    n = store.next_load_number("fact_sales")
-    store.append("fact_sales", with_sale_ids(new_rows, offset=n << _LOAD_SHIFT), n)
+    store.append("fact_sales", numbered_sales(new_rows, loaded))
     w._tick()
 
 
+def numbered_sales(rows: DataFrame, loaded: DataFrame | None) -> DataFrame:
+    """Fact rows with sale ids continuing after the largest loaded one, distinct and gap-free."""
+    start = 1 if loaded is None else (loaded.agg(F.max("sale_id")).first()[0] or 0) + 1
+    return sequential_ids(rows, "sale_id", start).select(*FACT_COLUMNS)
+
+
 def table_counts(store: TableStore, names: list[str], name_col: str = "table_name") -> DataFrame:
     """One row per table: its name and the rows of its current version (or of all loads)."""
     out = None
