@@ -41,14 +41,18 @@ def ingest_flat(spark: SparkSession, folder: str) -> DataFrame:
     return _base(spark, folder)
 
 
+def _ingest_csv(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
+    """Write the quarantined files, then the accepted rows (files absent from the written quarantine)."""
+    columns = _flat_columns(spark, folder)
+    records = csv_lines.parsed_records(read_table(spark, folder, "flat_csv_lines"), columns)
+    store.write("csv_quarantine", csv_lines.file_quarantine(records))
+    store.write("flat_sales", csv_lines.accepted_rows(records, store.read("csv_quarantine"), columns))
+    return store.read("flat_sales")
+
+
 def load_flat_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the CSV lines, write quarantined files and accepted rows as tables, return the flat table."""
-    rows, quarantine = csv_lines.load_flat_csv(read_table(spark, folder, "flat_csv_lines"),
-                                               _flat_columns(spark, folder))
-    store = TableStore(spark, scratch_path(spark, "ingest"))
-    store.write("csv_quarantine", quarantine)
-    store.write("flat_sales", rows)
-    return store.read("flat_sales")
+    return _ingest_csv(spark, folder, TableStore(spark, scratch_path(spark, "ingest")))
 
 
 def csv_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,13 +389,9 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Raw CSV lines to the monthly mart: parse and quarantine, load the warehouse, write all marts."""
     root = scratch_path(spark, "refresh")
-    ingest = TableStore(spark, f"{root}/ingest")
-    rows, quarantine = csv_lines.load_flat_csv(read_table(spark, folder, "flat_csv_lines"),
-                                               _flat_columns(spark, folder))
-    ingest.write("csv_quarantine", quarantine)
-    ingest.write("flat_sales", rows)
+    flat = _ingest_csv(spark, folder, TableStore(spark, f"{root}/ingest"))
     store = TableStore(spark, f"{root}/warehouse")
-    warehouse.load_batch(store, ingest.read("flat_sales"))
+    warehouse.load_batch(store, flat)
     mart_store = TableStore(spark, f"{root}/marts")
     warehouse.build_marts(store, mart_store)
     return mart_store.read("mart_time_sales")

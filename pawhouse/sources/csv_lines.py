@@ -28,11 +28,15 @@ FIELD_PATTERN = r'(^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 DATE_FORMAT = "M/d/yyyy"
 
 
-def split_fields(line: Column) -> tuple[Column, Column]:
-    """(raw fields, well-formed flag): the fields as written, and whether they cover the whole line."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 2)
-    whole = F.array_join(F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0), "") == line
-    return raw, whole
+def split_fields(line: Column) -> Column:
+    """The fields of a line as written (quotes kept), in order."""
+    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 2)
+
+
+def covers_line(raw: Column, line: Column) -> Column:
+    """Whether the fields and the commas between them make up the whole line (nothing was skipped)."""
+    total = F.aggregate(raw, F.lit(0), lambda acc, x: acc + F.length(x))
+    return total + F.size(raw) - 1 == F.length(line)
 
 
 def _is_quoted(raw: Column) -> Column:
@@ -58,7 +62,7 @@ def convert(value: Column, data_type: str) -> Column:
     text = F.when(value != "", value)
     if t == "date":
         return F.try_to_date(text, DATE_FORMAT)
-    return text.try_cast(spark_type_for_declared(t))
+    return text.try_cast(spark_type_for_declared(t).simpleString())
 
 
 def _is_text(data_type: str) -> bool:
@@ -76,14 +80,13 @@ def parsed_records(lines: DataFrame, columns: list[dict]) -> DataFrame:
     copy per column.
     """
     n = len(columns)
-    raw, whole = split_fields(F.col("line"))
     split = lines.filter(F.col("line_number") > 1).select(
-        "file_name", "line_number", raw.alias("_raw"), whole.alias("_whole")
+        "file_name", "line_number", "line", split_fields(F.col("line")).alias("_raw")
     )
     fields = split.select(
         "file_name", "line_number", F.size("_raw").alias("n_fields"),
         F.transform("_raw", field_value).alias("_texts"),
-        ((~F.col("_whole")) | F.exists("_raw", field_is_malformed)).alias("_malformed"),
+        ((~covers_line(F.col("_raw"), F.col("line"))) | F.exists("_raw", field_is_malformed)).alias("_malformed"),
     )
     typed = fields.select(
         "file_name", "line_number", "n_fields", "_texts", "_malformed",
