@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawhouse.schemas import FLAT_COLUMNS, spark_type_for_declared
+from pawhouse.schemas import FLAT_COLUMNS, FLAT_SCHEMA, spark_type_for_declared
 
 
 class SchemaMismatchError(ValueError):
@@ -61,3 +61,23 @@ def ingest_flat(flat: DataFrame, specs: DataFrame) -> DataFrame:
 def read_flat(spark: SparkSession, folder: str, name: str = "flat_sales", specs_name: str = "column_specs") -> DataFrame:
     """Read a flat sales table and check it against the declared column specs."""
     return ingest_flat(read_table(spark, folder, name), read_table(spark, folder, specs_name))
+
+
+def read_flat_csv(spark: SparkSession, paths: str | list[str], date_format: str = "M/d/yyyy") -> DataFrame:
+    """Read export CSV files with Spark's CSV reader under the declared flat schema.
+
+    Fields bind by position after the header; an unquoted empty field is NULL
+    and a quoted empty field the empty string; any malformed record fails the
+    read (all-or-nothing). ``source_file`` is the file's name. For per-file
+    acceptance with a quarantine, parse the lines with ``csv_lines`` instead.
+    """
+    declared = T.StructType([f for f in FLAT_SCHEMA.fields if f.name != "source_file"])
+    df = (
+        spark.read.schema(declared)
+        .option("header", True).option("quote", '"').option("escape", '"')
+        .option("emptyValue", "").option("nullValue", "\u0000")
+        .option("dateFormat", date_format).option("mode", "FAILFAST")
+        .csv(paths)
+    )
+    name = F.regexp_extract(F.url_decode(F.col("_metadata.file_name")), r"([^/]*)$", 1)
+    return df.select(*[F.col(f.name) for f in declared.fields], name.alias("source_file"))

@@ -113,3 +113,23 @@ def test_quoting_rules_on_hand_made_lines(spark):
         (3, 'say "hi", twice', decimal.Decimal("0.50"), "a.csv"),
     ]
     assert sorted(spark_rows(quarantine)) == [("b.csv", 3, 1), ("c.csv", 2, 2)]
+
+
+def test_spark_csv_reader_agrees_with_line_parser(spark, small, tmp_path):
+    from pawhouse.sources.tables import read_flat_csv
+
+    lines = read_table(spark, small, "flat_csv_lines")
+    columns = declared_columns(read_table(spark, small, "column_specs"))
+    rows, quarantine = csv_lines.load_flat_csv(lines, columns)
+    bad = {r[0] for r in quarantine.collect()}
+    by_file = {}
+    for f, n, line in sorted(spark_rows(lines, ["file_name", "line_number", "line"])):
+        by_file.setdefault(f, []).append(line)
+    good = sorted(f for f in by_file if f not in bad)[:3]
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for f in good:
+        (folder / f).write_text("\n".join(by_file[f]) + "\n", encoding="utf-8")
+    got = read_flat_csv(spark, str(folder))
+    want = rows.filter(rows.source_file.isin(good))
+    assert multiset(spark_rows(got)) == multiset(spark_rows(want))
