@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawhouse.functions.keys import null_safe_equal
 from pawhouse.operators.dense_ids import dense_ids, sequential_ids
 from pawhouse.operators.idempotent_append import rows_to_append
 from pawhouse.operators.stable_ids import attach_ids, extend_ids
@@ -99,17 +98,50 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
 
     content = fact_content(flat, stores, suppliers)
     loaded = store.read_loads("fact_sales")
-    if loaded is None:
-        new_rows = content
-    else:
-        # Only loaded rows on the batch's sale days can equal batch rows.
-        days = content.select(F.col("date_id").alias("_day")).distinct()
-        touched = loaded.join(days, null_safe_equal([loaded["date_id"]], [days["_day"]]), "left_semi")
-        new_rows = rows_to_append(touched.select(*FACT_CONTENT_COLUMNS), content, FACT_CONTENT_COLUMNS)
-    store.append("fact_sales", numbered_sales(new_rows, loaded))
+    new_rows = content if loaded is None else rows_to_append(
+        loaded_on_batch_months(loaded, content), content, FACT_CONTENT_COLUMNS)
+    append_fact(store, numbered_sales(new_rows, loaded))
     w._tick()
 
 
+# Fact loads are partitioned by sale month (yyyymm, NULL for rows without a sale day).
+FACT_PARTITION = "sale_month"
+
+
+def _sale_month(date_id: F.Column) -> F.Column:
+    return F.floor(date_id / 100).cast("int")
+
+
+def append_fact(store: TableStore, rows: DataFrame, load_number: int | None = None, once: bool = False) -> None:
+    """Append numbered fact rows as a new load, partitioned by sale month."""
+    out = rows.withColumn(FACT_PARTITION, _sale_month(F.col("date_id")))
+    if once:
+        store.append_once("fact_sales", out, load_number, FACT_PARTITION)
+    else:
+        store.append("fact_sales", out, load_number, FACT_PARTITION)
+
+
+def read_fact(store: TableStore) -> DataFrame | None:
+    """Every loaded fact row, with the fact's own columns."""
+    loaded = store.read_loads("fact_sales")
+    return None if loaded is None else loaded.select(*FACT_COLUMNS)
+
+
+def loaded_on_batch_months(loaded: DataFrame, content: DataFrame) -> DataFrame:
+    """Loaded fact content in the sale months the batch touches: the only rows a batch row can equal.
+
+    The months come back to the driver as a short list (bounded by the
+    calendar span of the batch), so the filter is a static partition filter
+    and only those month folders are read.
+    """
+    months = [r[0] for r in content.select(_sale_month(F.col("date_id")).alias("m")).distinct().collect()]
+    known = [m for m in months if m is not None]
+    cond = F.col(FACT_PARTITION).isin(known)
+    if len(known) < len(months):
+        cond = cond | F.col(FACT_PARTITION).isNull()
+    return loaded.filter(cond).select(*FACT_CONTENT_COLUMNS)
+
+
 def numbered_sales(rows: DataFrame, loaded: DataFrame | None) -> DataFrame:
     """Fact rows with sale ids continuing after the largest loaded one, distinct and gap-free."""
     start = 1 if loaded is None else (loaded.agg(F.max("sale_id")).first()[0] or 0) + 1
@@ -120,7 +152,7 @@ def table_counts(store: TableStore, names: list[str], name_col: str = "table_nam
     """One row per table: its name and the rows of its current version (or of all loads)."""
     out = None
     for name in names:
-        df = store.read_loads(name) if name == "fact_sales" else store.read(name)
+        df = read_fact(store) if name == "fact_sales" else store.read(name)
         part = df.groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias(name_col), "row_count")
         out = part if out is None else out.unionByName(part)
@@ -153,7 +185,7 @@ def restart_after_failure(store: TableStore, flat: DataFrame, stops: tuple[int,
 
 def compute_marts(store: TableStore) -> dict[str, DataFrame]:
     """The six marts over the fact and five dimensions read from the warehouse."""
-    fact = store.read_loads("fact_sales")
+    fact = read_fact(store)
     products, customers = store.read("dim_product"), store.read("dim_customer")
     return {
         "mart_product_sales": marts.mart_product_sales(fact, products),

@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{6})$")
-_LOAD = re.compile(r"^load(\d{6})(?:-[0-9a-f]{8})?$")
+_LOAD = re.compile(r"^load=(\d{6})(?:-[0-9a-f]{8})?$")
 
 
 class TableStore:
@@ -76,15 +76,22 @@ class TableStore:
         return (existing[-1][0] + 1) if existing else 1
 
     def read_loads(self, name: str) -> DataFrame | None:
-        """Every finished load of an append-only table, or None when there is none."""
+        """Every finished load of an append-only table, or None when there is none.
+
+        Load folders are named ``load=<n>`` under the table folder, so the
+        finished ones are read as partitions of one table (the ``load``
+        column is dropped); partition columns inside a load are kept.
+        """
         paths = self.load_paths(name)
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", self.table_path(name)).parquet(*paths).drop("load")
 
     def load_done(self, name: str, load_number: int) -> bool:
         """Whether a finished load folder with this number exists."""
         return any(n == load_number and ok for n, _, ok in self._children(self.table_path(name), _LOAD))
 
-    def append_once(self, name: str, df: DataFrame, load_number: int) -> bool:
+    def append_once(self, name: str, df: DataFrame, load_number: int, partition_by: str | None = None) -> bool:
         """Write ``df`` as load ``load_number`` unless a finished load of that number exists.
 
         A retried attempt writes to a fresh folder, so a folder left unfinished
@@ -92,13 +99,18 @@ class TableStore:
         """
         if self.load_done(name, load_number):
             return False
-        path = f"{self.table_path(name)}/load{load_number:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.table_path(name)}/load={load_number:06d}-{uuid.uuid4().hex[:8]}"
+        _writer(df, partition_by).parquet(path)
         return True
 
-    def append(self, name: str, df: DataFrame, load_number: int | None = None) -> str:
-        """Write ``df`` as a new load folder of an append-only table."""
+    def append(self, name: str, df: DataFrame, load_number: int | None = None, partition_by: str | None = None) -> str:
+        """Write ``df`` as a new load folder of an append-only table, optionally partitioned by a column."""
         n = load_number or self.next_load_number(name)
-        path = f"{self.table_path(name)}/load{n:06d}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.table_path(name)}/load={n:06d}"
+        _writer(df, partition_by).parquet(path)
         return path
+
+
+def _writer(df: DataFrame, partition_by: str | None):
+    w = df.write.mode("errorifexists")
+    return w.partitionBy(partition_by) if partition_by else w

@@ -51,10 +51,10 @@ def test_normalise_rerun_changes_nothing(spark, small, tmp_path):
     flat = jobs.ingest_flat(spark, small)
     first = _counts(warehouse.normalise_warehouse(store, flat))
     assert set(first) == set(LOAD_ORDER)
-    fact_rows = multiset(spark_rows(store.read_loads("fact_sales"), FACT_CONTENT_COLUMNS))
+    fact_rows = multiset(spark_rows(warehouse.read_fact(store), FACT_CONTENT_COLUMNS))
     second = _counts(warehouse.normalise_warehouse(store, flat))
     assert first == second
-    assert multiset(spark_rows(store.read_loads("fact_sales"), FACT_CONTENT_COLUMNS)) == fact_rows
+    assert multiset(spark_rows(warehouse.read_fact(store), FACT_CONTENT_COLUMNS)) == fact_rows
     assert first["fact_sales"] == jobs.fact_sales(spark, small).count()
     assert first["dim_store"] == jobs.dim_store(spark, small).count()
 
@@ -66,7 +66,7 @@ def test_incremental_load_matches_batch_definitions(spark, small, tmp_path):
     assert multiset(spark_rows(store.read("dim_store"))) == multiset(spark_rows(incremental.upsert_dim_store(base, late)))
     assert multiset(spark_rows(store.read("dim_customer"))) == multiset(
         spark_rows(incremental.upsert_dim_customer(base, late)))
-    assert multiset(spark_rows(store.read_loads("fact_sales"), FACT_CONTENT_COLUMNS)) == multiset(
+    assert multiset(spark_rows(warehouse.read_fact(store), FACT_CONTENT_COLUMNS)) == multiset(
         spark_rows(incremental.fact_append_idempotent(base, late), FACT_CONTENT_COLUMNS))
     warehouse.load_batch(store, late)
     assert _counts(warehouse.table_counts(store, LOAD_ORDER)) == counts
@@ -79,8 +79,8 @@ def test_restart_after_interruption_equals_one_run(spark, small, tmp_path):
     restarted = TableStore(spark, str(tmp_path / "restarted"))
     counts = _counts(warehouse.restart_after_failure(restarted, flat, stops=(2, 5, 9)))
     for name in LOAD_ORDER:
-        a = clean.read_loads(name) if name == "fact_sales" else clean.read(name)
-        b = restarted.read_loads(name) if name == "fact_sales" else restarted.read(name)
+        a = warehouse.read_fact(clean) if name == "fact_sales" else clean.read(name)
+        b = warehouse.read_fact(restarted) if name == "fact_sales" else restarted.read(name)
         cols = FACT_CONTENT_COLUMNS if name == "fact_sales" else a.columns
         assert multiset(spark_rows(a, cols)) == multiset(spark_rows(b, cols)), name
         assert counts[name] == a.count()
