@@ -108,13 +108,13 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
 FACT_PARTITION = "sale_month"
 
 
-def _sale_month(date_id: F.Column) -> F.Column:
+def sale_month(date_id: F.Column) -> F.Column:
     return F.floor(date_id / 100).cast("int")
 
 
 def append_fact(store: TableStore, rows: DataFrame, load_number: int | None = None, once: bool = False) -> None:
     """Append numbered fact rows as a new load, partitioned by sale month."""
-    out = rows.withColumn(FACT_PARTITION, _sale_month(F.col("date_id")))
+    out = rows.withColumn(FACT_PARTITION, sale_month(F.col("date_id")))
     if once:
         store.append_once("fact_sales", out, load_number, FACT_PARTITION)
     else:
@@ -134,12 +134,17 @@ def loaded_on_batch_months(loaded: DataFrame, content: DataFrame) -> DataFrame:
     calendar span of the batch), so the filter is a static partition filter
     and only those month folders are read.
     """
-    months = [r[0] for r in content.select(_sale_month(F.col("date_id")).alias("m")).distinct().collect()]
+    return loaded.filter(touched_months(content)).select(*FACT_CONTENT_COLUMNS)
+
+
+def touched_months(content: DataFrame) -> F.Column:
+    """A static filter on ``sale_month`` that keeps the months of ``content`` (and NULL if it has one)."""
+    months = [r[0] for r in content.select(sale_month(F.col("date_id")).alias("m")).distinct().collect()]
     known = [m for m in months if m is not None]
     cond = F.col(FACT_PARTITION).isin(known)
     if len(known) < len(months):
         cond = cond | F.col(FACT_PARTITION).isNull()
-    return loaded.filter(cond).select(*FACT_CONTENT_COLUMNS)
+    return cond
 
 
 def numbered_sales(rows: DataFrame, loaded: DataFrame | None) -> DataFrame:

@@ -67,22 +67,23 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def load_paths(self, name: str) -> list[str]:
-        """Finished load folders of an append-only table, in load order."""
-        return [p for _, p, ok in self._children(self.table_path(name), _LOAD) if ok]
+    def load_paths(self, name: str, below: int | None = None) -> list[str]:
+        """Finished load folders of an append-only table, in load order (only numbers under ``below`` if given)."""
+        return [p for n, p, ok in self._children(self.table_path(name), _LOAD)
+                if ok and (below is None or n < below)]
 
     def next_load_number(self, name: str) -> int:
         existing = self._children(self.table_path(name), _LOAD)
         return (existing[-1][0] + 1) if existing else 1
 
-    def read_loads(self, name: str) -> DataFrame | None:
-        """Every finished load of an append-only table, or None when there is none.
+    def read_loads(self, name: str, below: int | None = None) -> DataFrame | None:
+        """Every finished load of an append-only table (those numbered under ``below``), or None when there is none.
 
         Load folders are named ``load=<n>`` under the table folder, so the
         finished ones are read as partitions of one table (the ``load``
         column is dropped); partition columns inside a load are kept.
         """
-        paths = self.load_paths(name)
+        paths = self.load_paths(name, below)
         if not paths:
             return None
         return self.spark.read.option("basePath", self.table_path(name)).parquet(*paths).drop("load")
