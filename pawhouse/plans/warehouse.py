@@ -12,7 +12,7 @@ counts what is already loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawhouse.operators.dense_ids import dense_ids, sequential_ids
@@ -100,7 +100,7 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
     loaded = store.read_loads("fact_sales")
     new_rows = content if loaded is None else rows_to_append(
         loaded_on_batch_months(loaded, content), content, FACT_CONTENT_COLUMNS)
-    append_fact(store, numbered_sales(new_rows, loaded))
+    append_fact(store, numbered_sales(new_rows, store))
     w._tick()
 
 
@@ -147,10 +147,23 @@ def touched_months(content: DataFrame) -> F.Column:
     return cond
 
 
-def numbered_sales(rows: DataFrame, loaded: DataFrame | None) -> DataFrame:
+def next_sale_id(store: TableStore) -> int:
+    """One past the largest loaded sale id.
+
+    Every load numbers its rows above all earlier loads, so the largest id
+    sits in the newest load that has rows: only that load is read, not the
+    whole fact.
+    """
+    for path in reversed(store.load_paths("fact_sales")):
+        top = store.spark.read.parquet(path).agg(F.max("sale_id")).first()[0]
+        if top is not None:
+            return top + 1
+    return 1
+
+
+def numbered_sales(rows: DataFrame, store: TableStore) -> DataFrame:
     """Fact rows with sale ids continuing after the largest loaded one, distinct and gap-free."""
-    start = 1 if loaded is None else (loaded.agg(F.max("sale_id")).first()[0] or 0) + 1
-    return sequential_ids(rows, "sale_id", start).select(*FACT_COLUMNS)
+    return sequential_ids(rows, "sale_id", next_sale_id(store)).select(*FACT_COLUMNS)
 
 
 def table_counts(store: TableStore, names: list[str], name_col: str = "table_name") -> DataFrame:
