@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6})$")
 _LOAD = re.compile(r"^load=(\d{6})(?:-[0-9a-f]{8})?$")
@@ -28,6 +29,8 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        # Schemas of versions written through this store: reading them back skips schema inference.
+        self._schemas: dict[str, T.StructType] = {}
 
     def _children(self, folder: str, pattern: re.Pattern) -> list[tuple[int, str, bool]]:
         path = self._path_cls(folder)
@@ -57,7 +60,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame | None:
         """The current version of a versioned table, or None when none is finished."""
         path = self.current_version(name)
-        return self.spark.read.parquet(path) if path else None
+        if not path:
+            return None
+        schema = self._schemas.get(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
     def write(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``name``; it becomes current when the job commits."""
@@ -65,6 +72,7 @@ class TableStore:
         n = (existing[-1][0] + 1) if existing else 1
         path = f"{self.table_path(name)}/v{n:06d}"
         df.write.mode("errorifexists").parquet(path)
+        self._schemas[path] = T.StructType([T.StructField(f.name, f.dataType, True) for f in df.schema.fields])
         return path
 
     def load_paths(self, name: str, below: int | None = None) -> list[str]:
