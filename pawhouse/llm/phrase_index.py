@@ -1,6 +1,6 @@
 """Benchmark decontamination with a distributed positional inverted index.
 
-The index stores, for segments of about eight megabytes of text, every word's
+The index stores, for segments of about four megabytes of text, every word's
 positions. A phrase is found inside a segment by starting from the positions of
 its rarest word and intersecting them with the offset-adjusted positions of
 the others. Documents never move: only matches do. Phrases come in blocks of

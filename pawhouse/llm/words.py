@@ -84,7 +84,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets, "left")
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int = 8 << 20):
+def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):
     """Cut a record batch into runs of rows whose texts hold about ``limit`` bytes at most."""
     _, offsets = text_buffer(batch.column(column))
     at = 0
