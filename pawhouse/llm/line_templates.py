@@ -12,15 +12,20 @@ are told by its longest word, which edits seldom touch: lines that recur only in
 copies stay, as they are no boilerplate but one text kept several times.
 
 Defined results for odd input: a null text stays null, an empty one stays empty;
-lines of under ``min_tokens`` tokens always stay; repeated rows are copies. Other
+lines of under five tokens always stay; repeated rows are copies. Other
 columns pass through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawhouse.llm.words import mix, runs, slices, text_buffer
 from pawhouse.session import scratch_path
 
 DEPTH = 3
@@ -31,31 +36,74 @@ MIN_DOCUMENTS = 3
 MIN_DIFFERENT = 0.5
 
 
-def _templates(line: Column) -> Column:
-    """Hashes of the templates of a line, the fully constant one first."""
-    masked = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*+", "<*>")
-    return F.split(F.trim(masked), r"\s+")
+_CODES = np.arange(256)
+_TOKEN = ~np.isin(_CODES, list(b" \t\n\v\f\r"))
+_VALUES = _CODES.astype(np.uint64) + np.uint64(1)
+_VARIABLE = np.uint64(0x5851F42D4C957F2D)
+
+
+def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The templates of all lines of a text column.
+
+    Returns arrays (text, line, template) with one entry per template that a line
+    belongs to, and one value per text that stands for its longest token.
+    """
+    data, offsets = text_buffer(texts)
+    tokens, starts, stops = runs(data, offsets, _TOKEN, _VALUES)
+    first = np.searchsorted(starts, offsets, "left")
+    size = np.minimum(stops - starts, (1 << 15) - 1).astype(np.uint64)
+    longest = np.zeros(len(texts), np.uint64)
+    some = first[:-1] < first[1:]
+    longest[some] = np.maximum.reduceat(size << np.uint64(48) | tokens >> np.uint64(16), first[:-1][some]) if some.any() else 0
 
+    digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
+    tokens = np.where(digits[stops] > digits[starts], _VARIABLE, tokens)
+    lines = np.sort(np.concatenate([offsets[:-1], np.flatnonzero(data == 0x0A) + 1]))
+    text = np.searchsorted(offsets[1:], lines, "right")
+    edge = np.searchsorted(starts, np.append(lines, len(data)), "left")
+    n = np.diff(edge)
+    keep = (n >= MIN_TOKENS) & (text < len(texts))
+    # Where empty lines and texts share a place, the last entry holds the tokens.
+    number = np.arange(len(lines)) - np.searchsorted(lines, np.append(offsets[:-1], len(data)), "right")[text] + 1
+    begin, n, text, number = edge[:-1][keep], n[keep].astype(np.int64), text[keep], number[keep]
 
-def line_templates(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by one row per template (a hash) that the line belongs to; short lines have none."""
-    tokens = lines.withColumn("tokens", _templates(F.col("line"))).drop("line").withColumn("n", F.size("tokens")).where(F.col("n") >= MIN_TOKENS)
-    cut = [F.floor((F.col("n") - DEPTH) * k / BLOCKS).cast("int") + DEPTH for k in range(BLOCKS + 1)]
-    tokens = tokens.withColumn("lead", F.xxhash64("n", F.slice("tokens", 1, DEPTH)))
-    for k in range(BLOCKS):
-        tokens = tokens.withColumn(f"block{k}", F.xxhash64(F.slice("tokens", cut[k] + 1, cut[k + 1] - cut[k])))
-    blocks = [F.col(f"block{k}") for k in range(BLOCKS)]
+    # Sums of tokens mixed with their place tell any stretch of a line apart in two lookups.
+    place = np.arange(len(tokens)) - edge[np.searchsorted(edge, np.arange(len(tokens)), "right") - 1]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + place.astype(np.uint64) * _VARIABLE), dtype=np.uint64)])
+    lead = mix(sums[begin + DEPTH] - sums[begin] + n.astype(np.uint64))
+    cuts = [begin + DEPTH + (n - DEPTH) * k // BLOCKS for k in range(BLOCKS + 1)]
+    blocks = [mix(sums[b] - sums[a] + np.uint64(k)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
     # A field may only stay open if what is left still says enough.
-    opened = [F.when(F.col("n") >= 4 * DEPTH, F.xxhash64("lead", F.lit(k), *(b for j, b in enumerate(blocks) if j != k))) for k in range(BLOCKS)]
-    return (tokens.withColumn("template", F.explode(F.array_compact(F.array(F.xxhash64("lead", *blocks), *opened))))
-            .drop("tokens", "n", "lead", *(f"block{k}" for k in range(BLOCKS))))
+    wide = n >= 4 * DEPTH
+    whole = mix(lead + sum(blocks))
+    opened = [mix(lead + sum(b for j, b in enumerate(blocks) if j != k))[wide] for k in range(BLOCKS)]
+    return (np.concatenate([text, *[text[wide]] * BLOCKS]), np.concatenate([number, *[number[wide]] * BLOCKS]),
+            np.concatenate([whole, *opened]).view(np.int64), longest.view(np.int64))
+
+
+def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each template once per document, with the document's longest token."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            text, _, template, longest = line_templates(part.column("text"))
+            order = np.lexsort((template, text))
+            text, template = text[order], template[order]
+            fresh = np.concatenate([[True], (text[1:] != text[:-1]) | (template[1:] != template[:-1])])[:len(text)]
+            yield pa.RecordBatch.from_pydict({"template": template[fresh], "family": longest[text[fresh]]})
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            text, line, template, _ = line_templates(part.column("text"))
+            yield pa.RecordBatch.from_pydict({
+                "row": part.column("row").take(pa.array(text)), "line": pa.array(line.astype(np.int32)), "template": template})
 
 
 def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Templates (hashes) that stand in at least ``min_documents`` documents which are not copies of each other."""
-    longest = F.array_max(F.transform(F.split("text", r"\s+"), lambda w: F.struct(F.length(w), w)))
-    lines = docs.select(F.xxhash64(longest).alias("family"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    return (line_templates(lines).groupBy("template", "family").agg(F.count("*").alias("n"))
+    return (docs.select("text").mapInArrow(_evidence, "template bigint, family bigint")
+            .groupBy("template", "family").agg(F.count("*").alias("n"))
             .groupBy("template").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
             .where((F.col("different") >= min_documents) & (F.col("different") >= MIN_DIFFERENT * F.col("n"))).select("template"))
 
@@ -66,10 +114,10 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_documents: in
     found_at, dropped_at = scratch_path(spark, "recurring-templates"), scratch_path(spark, "recurring-lines")
     recurring_templates(docs, min_documents).write.parquet(found_at)
     row = F.xxhash64(*(c for c in ("doc_id", "text") if c in docs.columns))
-    lines = docs.select(row.alias("_row"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+    lines = docs.select(row.alias("row"), "text").mapInArrow(_places, "row bigint, line int, template bigint")
     # Written first, so that both joins know the size of their small side.
-    (line_templates(lines).join(spark.read.parquet(found_at), "template", "left_semi")
-     .groupBy("_row").agg(F.collect_set("at").alias("_dropped")).write.parquet(dropped_at))
+    (lines.join(spark.read.parquet(found_at), "template", "left_semi")
+     .groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_dropped")).write.parquet(dropped_at))
     joined = docs.withColumn("_row", row).join(spark.read.parquet(dropped_at), "_row", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     return (joined.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)))

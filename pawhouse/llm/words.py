@@ -53,35 +53,40 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a text column, in order, and n + 1 offsets of each text's words.
+def runs(data: np.ndarray, offsets: np.ndarray, member: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of the bytes in ``member`` inside the texts that start at ``offsets``: (hash, start, stop) of each.
 
-    Work proceeds in blocks of about one megabyte cut between words, so memory
-    does not depend on the length of a text.
+    ``codes`` gives the value that a byte adds to the hash. Work proceeds in
+    blocks of about one megabyte cut between runs, so memory does not depend on
+    the length of a text.
     """
-    data, offsets = text_buffer(column)
-    hashes, begins, at = [], [], 0
+    found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     while at < len(data):
         end = min(at + BLOCK, len(data))
-        while end < len(data) and IS_WORD[data[end]]:
+        while end < len(data) and member[data[end]]:
             end += 1
         block = data[at:end]
-        word = IS_WORD[block]
-        first, last = word.copy(), word.copy()
-        first[1:] &= ~word[:-1]
-        last[:-1] &= ~word[1:]
+        inside = member[block]
+        first, last = inside.copy(), inside.copy()
+        first[1:] &= ~inside[:-1]
+        last[:-1] &= ~inside[1:]
         cuts = offsets[np.searchsorted(offsets, at, "right"):np.searchsorted(offsets, end, "left")] - at
-        first[cuts] = word[cuts]
-        last[cuts - 1] = word[cuts - 1]
+        first[cuts] = inside[cuts]
+        last[cuts - 1] = inside[cuts - 1]
         starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
         sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(_LOWER[block] * _powers_of(_BASE, len(block))[:len(block)], out=sums[1:])
-        hashes.append(mix((sums[stops] - sums[starts]) * _powers_of(_INVERSE, len(block))[starts]))
-        begins.append(starts + at)
+        np.cumsum(codes[block] * _powers_of(_BASE, len(block))[:len(block)], out=sums[1:])
+        hashes = mix((sums[stops] - sums[starts]) * _powers_of(_INVERSE, len(block))[starts])
+        found.append((hashes, starts + at, stops + at))
         at = end
-    if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets, "left")
+    return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a text column, in order, and n + 1 offsets of each text's words."""
+    data, offsets = text_buffer(column)
+    hashes, starts, _ = runs(data, offsets, IS_WORD, _LOWER)
+    return hashes, np.searchsorted(starts, offsets, "left")
 
 
 def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20):

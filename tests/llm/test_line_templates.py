@@ -29,3 +29,10 @@ def test_empty_table_and_repeated_rows(spark):
     assert drop_recurring_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
     same = spark.createDataFrame([(None, line(1) + "\n" + line(2))] * 5, "doc_id long, text string")
     assert {r.n_dropped for r in drop_recurring_lines(spark, same).collect()} == {0}
+
+
+def test_numbers_lines_after_empty_texts_and_lines(spark):
+    texts = [t for k in range(4) for t in ("", f"{line(k)}\n", None, f"\n\n{line(900)}\n{line(k + 50)}\n")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.text for r in drop_recurring_lines(spark, docs).collect()}
+    assert got == {k: t and t.replace(line(900) + "\n", "") for k, t in enumerate(texts)}
