@@ -115,10 +115,11 @@ def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_documents: in
     recurring_templates(docs, min_documents).write.parquet(found_at)
     row = F.xxhash64(*(c for c in ("doc_id", "text") if c in docs.columns))
     lines = docs.select(row.alias("row"), "text").mapInArrow(_places, "row bigint, line int, template bigint")
-    # Written first, so that both joins know the size of their small side.
+    # Written first, so that the join knows the size of its small side.
     (lines.join(spark.read.parquet(found_at), "template", "left_semi")
      .groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_dropped")).write.parquet(dropped_at))
-    joined = docs.withColumn("_row", row).join(spark.read.parquet(dropped_at), "_row", "left")
+    # Hashed on the side of the line numbers, so that texts are dealt out but never sorted, at any size.
+    joined = docs.withColumn("_row", row).join(spark.read.parquet(dropped_at).hint("shuffle_hash"), "_row", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
     return (joined.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)))
             .withColumn("n_dropped", F.coalesce(F.array_size("_dropped"), F.lit(0)))
