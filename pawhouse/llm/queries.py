@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawhouse.llm import byte_pairs, language_profiles, line_templates, order_minhash, phrase_index
+from pawhouse.llm import byte_pairs, chat_format, disclosure, language_profiles, line_templates, order_minhash, phrase_index
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,26 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     profiles = language_profiles.learn_profiles(docs.where(~held_out()))
     return language_profiles.identify(docs.select("doc_id", held_out().alias("held_out"), "text"), profiles).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data or terms that disclose it."""
+    found = disclosure.find_personal_data(spark, table(spark, folder, "documents"))
+    kinds = F.transform("base", lambda s: s.kind)
+    counts = [(F.array_size("base") - F.array_size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{kind}")
+              for k, kind in enumerate(disclosure.PATTERNS)]
+    return found.select("doc_id", *counts, F.sha2(disclosure.span_list(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+                        disclosure.span_list(F.col("spans")).alias("spans"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations and digest what reading the output gives back."""
+    made = chat_format.format_conversations(conversations)
+    back = made.select("conv_id", F.length("formatted").cast("bigint").alias("formatted_chars"),
+                       chat_format.read_turns(F.col("formatted")).alias("turns"),
+                       F.array_join(chat_format.read_trained_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"))
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return back.select("conv_id", F.array_size("turns").cast("bigint").alias("n_turns"),
+                       F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
+                       F.length("trained").cast("bigint").alias("loss_chars"), F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
+                       "formatted_chars")
