@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawhouse.llm import byte_pairs, chat_format, disclosure, language_profiles, line_templates, order_minhash, phrase_index
+from pawhouse.llm import (
+    byte_pairs,
+    chat_format,
+    disclosure,
+    language_profiles,
+    line_templates,
+    order_minhash,
+    phrase_index,
+    posting_lists,
+    sequence_files,
+    web_archive,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +95,26 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("turns_sha256"),
                        F.length("trained").cast("bigint").alias("loss_chars"), F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
                        "formatted_chars")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vec_id."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return posting_lists.search(spark, vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def sequence_file_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ids of all documents as sequence files and digest what reading them gives back."""
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as file:
+        shards = sequence_files.write_sequences(spark, table(spark, folder, "documents"), file.read(), end_id=2)
+    return sequence_files.read_documents(shards)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, index the archives, and look every page up again."""
+    pages = table(spark, folder, "pages")
+    index = web_archive.build_index(spark, web_archive.write_archive(spark, pages))
+    stored = F.col("payload").isNotNull()
+    return web_archive.look_up(index, pages).select(
+        "page_id", F.when(stored, F.octet_length("payload").cast("bigint")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
