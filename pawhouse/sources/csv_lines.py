@@ -22,25 +22,21 @@ from pyspark.sql import functions as F
 
 from pawhouse.schemas import spark_type_for_declared
 
-# One CSV field with the comma before it: a quoted field ("" escapes a quote) or a run of non-commas.
+# One CSV field after its comma: a quoted field ("" escapes a quote), or else everything up to the next comma.
 # Possessive loops over character classes keep the matcher iterative on very long fields.
-FIELD_PATTERN = r'(^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 DATE_FORMAT = "M/d/yyyy"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written (quotes kept), in order."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 2)
-
-
-def covers_line(raw: Column, line: Column) -> Column:
-    """Whether the fields and the commas between them make up the whole line (nothing was skipped)."""
-    total = F.aggregate(raw, F.lit(0), lambda acc, x: acc + F.length(x))
-    return total + F.size(raw) - 1 == F.length(line)
+    """The fields of a line as written (quotes kept), in order; a comma put in front gives every field one."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def _is_quoted(raw: Column) -> Column:
-    return raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
+    """Whether a field is quoted as a whole; quotes elsewhere, as in 5" tape, belong to its text."""
+    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit(""))
+    return raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2) & ~inner.contains('"')
 
 
 def field_value(raw: Column) -> Column:
@@ -49,11 +45,6 @@ def field_value(raw: Column) -> Column:
     return F.when(_is_quoted(raw), unquoted).when(raw == "", F.lit(None)).otherwise(raw)
 
 
-def field_is_malformed(raw: Column) -> Column:
-    """An unquoted field holding a quote character cannot come from a well-formed writer."""
-    return (~_is_quoted(raw)) & raw.contains('"')
-
-
 def convert(value: Column, data_type: str) -> Column:
     """The typed value of a field text under a declared type; NULL when it does not convert."""
     t = data_type.strip().lower()
@@ -81,15 +72,14 @@ def parsed_records(lines: DataFrame, columns: list[dict]) -> DataFrame:
     """
     n = len(columns)
     split = lines.filter(F.col("line_number") > 1).select(
-        "file_name", "line_number", "line", split_fields(F.col("line")).alias("_raw")
+        "file_name", "line_number", split_fields(F.col("line")).alias("_raw")
     )
     fields = split.select(
         "file_name", "line_number", F.size("_raw").alias("n_fields"),
         F.transform("_raw", field_value).alias("_texts"),
-        ((~covers_line(F.col("_raw"), F.col("line"))) | F.exists("_raw", field_is_malformed)).alias("_malformed"),
     )
     typed = fields.select(
-        "file_name", "line_number", "n_fields", "_texts", "_malformed",
+        "file_name", "line_number", "n_fields", "_texts",
         *[F.when(F.col("n_fields") == n, convert(F.get("_texts", i), c["data_type"])).alias(c["column_name"])
           for i, c in enumerate(columns)],
     )
@@ -98,7 +88,7 @@ def parsed_records(lines: DataFrame, columns: list[dict]) -> DataFrame:
         if not _is_text(c["data_type"]):
             text = F.get("_texts", i)
             failures = failures | (text.isNotNull() & (text != "") & F.col(c["column_name"]).isNull())
-    bad = (F.col("n_fields") != n) | F.col("_malformed") | F.coalesce(failures, F.lit(False))
+    bad = (F.col("n_fields") != n) | F.coalesce(failures, F.lit(False))
     return typed.select("file_name", "line_number", "n_fields", bad.alias("bad"), "_texts",
                         *[c["column_name"] for c in columns])
 

@@ -133,3 +133,15 @@ def test_spark_csv_reader_agrees_with_line_parser(spark, small, tmp_path):
     got = read_flat_csv(spark, str(folder))
     want = rows.filter(rows.source_file.isin(good))
     assert multiset(spark_rows(got)) == multiset(spark_rows(want))
+
+
+def test_empty_first_field_and_quotes_inside_text(spark):
+    """Made-up lines: an empty first field, a quote inside unquoted text, and a quoted comma."""
+    columns = [{"column_name": "id", "data_type": "bigint"}, {"column_name": "name", "data_type": "text"},
+               {"column_name": "price", "data_type": "numeric(4,2)"}]
+    texts = ["id,name,price", ',5" tape,1.5', '7,"a ""b"", c",', '8,"x" y "z",2', ',,', '"","",""', ',b,12345']
+    lines = spark.createDataFrame([("f", n + 1, t) for n, t in enumerate(texts)], "file_name string, line_number long, line string")
+    got = {r.line_number: (r.bad, r.id, r.name) for r in csv_lines.parsed_records(lines, columns).collect()}
+    assert got == {2: (False, None, '5" tape'), 3: (False, 7, 'a "b", c'), 4: (False, 8, '"x" y "z"'), 5: (False, None, None),
+                   6: (False, None, ""), 7: (True, None, "b")}
+    assert [(r.line_number, r.value) for r in csv_lines.dq_decimal(lines, columns).collect()] == [(7, "12345")]
