@@ -14,14 +14,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from pawhouse.operators.dense_ids import dense_ids, sequential_ids
+from pawhouse.functions.calendar import date_key
+from pawhouse.operators.dense_ids import dense_ids
 from pawhouse.operators.idempotent_append import rows_to_append
 from pawhouse.operators.stable_ids import attach_ids, extend_ids
 from pawhouse.operators.upsert import upsert
 from pawhouse.plans import dims, marts
-from pawhouse.plans.fact import FACT_COLUMNS, fact_content, fact_reconciliation
-from pawhouse.schemas import FACT_CONTENT_COLUMNS, LOAD_ORDER
+from pawhouse.plans.fact import FACT_COLUMNS, fact_content, fact_reconciliation, with_sale_ids
+from pawhouse.schemas import FACT_CONTENT_COLUMNS, LOAD_ORDER, WAREHOUSE_SCHEMAS
 from pawhouse.sinks.store import TableStore
 
 MART_NAMES = [
@@ -96,50 +98,55 @@ def load_batch(store: TableStore, flat: DataFrame, stop_after: int | None = None
     stores, suppliers = load_dimensions(store, flat, w)
     store.write("fact_reconciliation", fact_reconciliation(flat))
 
-    content = fact_content(flat, stores, suppliers)
-    loaded = store.read_loads("fact_sales")
-    new_rows = content if loaded is None else rows_to_append(
-        loaded_on_batch_months(loaded, content), content, FACT_CONTENT_COLUMNS)
-    append_fact(store, numbered_sales(new_rows, store))
+    append_content(store, fact_content(flat, stores, suppliers), flat.select(date_key(F.col("sale_date")).alias("date_id")))
     w._tick()
 
 
 # Fact loads are partitioned by sale month (yyyymm, NULL for rows without a sale day).
 FACT_PARTITION = "sale_month"
+LOADED_FACT = T.StructType([*WAREHOUSE_SCHEMAS["fact_sales"].fields, T.StructField(FACT_PARTITION, T.IntegerType())])
 
 
 def sale_month(date_id: F.Column) -> F.Column:
     return F.floor(date_id / 100).cast("int")
 
 
-def append_fact(store: TableStore, rows: DataFrame, load_number: int | None = None, once: bool = False) -> None:
-    """Append numbered fact rows as a new load, partitioned by sale month."""
-    out = rows.withColumn(FACT_PARTITION, sale_month(F.col("date_id")))
-    if once:
-        store.append_once("fact_sales", out, load_number, FACT_PARTITION)
+def append_content(store: TableStore, content: DataFrame, days: DataFrame) -> None:
+    """Append the rows of ``content`` that the fact does not hold yet; ``days`` lists their ``date_id`` without a join."""
+    loaded = store.read_loads("fact_sales", schema=LOADED_FACT)
+    append_fact(store, content if loaded is None else rows_to_append(
+        loaded.filter(touched_months(days)).select(*FACT_CONTENT_COLUMNS), content, FACT_CONTENT_COLUMNS))
+
+
+def append_fact(store: TableStore, content: DataFrame, key: str | None = None) -> None:
+    """Append fact content as a new load (once, if it has a ``key``), partitioned by sale month.
+
+    Rows of a month come together first, in parts of a size that adaptive
+    execution measures, so a load has few files. Sale ids are given in the
+    writing tasks, above all loaded ones: distinct, with gaps.
+    """
+    by_month = content.withColumn(FACT_PARTITION, sale_month(F.col("date_id"))).hint("rebalance", FACT_PARTITION)
+    rows = with_sale_ids(by_month, next_sale_id(store)).withColumn(FACT_PARTITION, sale_month(F.col("date_id")))
+    if key:
+        store.append_keyed("fact_sales", rows, key, FACT_PARTITION)
     else:
-        store.append("fact_sales", out, load_number, FACT_PARTITION)
+        store.append("fact_sales", rows, partition_by=FACT_PARTITION)
 
 
 def read_fact(store: TableStore) -> DataFrame | None:
     """Every loaded fact row, with the fact's own columns."""
-    loaded = store.read_loads("fact_sales")
+    loaded = store.read_loads("fact_sales", schema=LOADED_FACT)
     return None if loaded is None else loaded.select(*FACT_COLUMNS)
 
 
-def loaded_on_batch_months(loaded: DataFrame, content: DataFrame) -> DataFrame:
-    """Loaded fact content in the sale months the batch touches: the only rows a batch row can equal.
+def touched_months(days: DataFrame) -> F.Column:
+    """A static filter on ``sale_month`` that keeps the months of ``days`` (and NULL if it has one).
 
     The months come back to the driver as a short list (bounded by the
-    calendar span of the batch), so the filter is a static partition filter
-    and only those month folders are read.
+    calendar span of the batch), so only those month folders are read: they
+    hold all loaded rows that a row of the batch can equal.
     """
-    return loaded.filter(touched_months(content)).select(*FACT_CONTENT_COLUMNS)
-
-
-def touched_months(content: DataFrame) -> F.Column:
-    """A static filter on ``sale_month`` that keeps the months of ``content`` (and NULL if it has one)."""
-    months = [r[0] for r in content.select(sale_month(F.col("date_id")).alias("m")).distinct().collect()]
+    months = [r[0] for r in days.select(sale_month(F.col("date_id")).alias("m")).distinct().collect()]
     known = [m for m in months if m is not None]
     cond = F.col(FACT_PARTITION).isin(known)
     if len(known) < len(months):
@@ -155,15 +162,17 @@ def next_sale_id(store: TableStore) -> int:
     whole fact.
     """
     for path in reversed(store.load_paths("fact_sales")):
-        top = store.spark.read.parquet(path).agg(F.max("sale_id")).first()[0]
+        top = store.spark.read.schema(LOADED_FACT).parquet(path).agg(F.max("sale_id")).first()[0]
         if top is not None:
             return top + 1
     return 1
 
 
-def numbered_sales(rows: DataFrame, store: TableStore) -> DataFrame:
-    """Fact rows with sale ids continuing after the largest loaded one, distinct and gap-free."""
-    return sequential_ids(rows, "sale_id", next_sale_id(store)).select(*FACT_COLUMNS)
+def append_batches(store: TableStore, *contents: DataFrame) -> DataFrame:
+    """Append batches of fact content one after the other and return the fact as written."""
+    for content in contents:
+        append_content(store, content, content)
+    return read_fact(store)
 
 
 def table_counts(store: TableStore, names: list[str], name_col: str = "table_name") -> DataFrame:

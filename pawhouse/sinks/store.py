@@ -16,8 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v(\d{6})$")
-_LOAD = re.compile(r"^load=(\d{6})(?:-[0-9a-f]{8})?$")
+_VERSION = re.compile(r"^v(\d+)$")
+_LOAD = re.compile(r"^load=(\d+)(?:-(?P<key>[A-Za-z0-9_]+\.\d+))?(?:-[0-9a-f]{8})?$")
 
 
 class TableStore:
@@ -84,17 +84,36 @@ class TableStore:
         existing = self._children(self.table_path(name), _LOAD)
         return (existing[-1][0] + 1) if existing else 1
 
-    def read_loads(self, name: str, below: int | None = None) -> DataFrame | None:
+    def read_loads(self, name: str, below: int | None = None, schema: T.StructType | None = None) -> DataFrame | None:
         """Every finished load of an append-only table (those numbered under ``below``), or None when there is none.
 
         Load folders are named ``load=<n>`` under the table folder, so the
         finished ones are read as partitions of one table (the ``load``
-        column is dropped); partition columns inside a load are kept.
+        column is dropped); partition columns inside a load are kept. A
+        partitioned load without rows has no data file, so a table that may
+        hold only such loads is read under its ``schema``.
         """
         paths = self.load_paths(name, below)
         if not paths:
             return None
-        return self.spark.read.option("basePath", self.table_path(name)).parquet(*paths).drop("load")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.option("basePath", self.table_path(name)).parquet(*paths).drop("load")
+
+    def key_done(self, name: str, key: str) -> bool:
+        """Whether a finished load written under ``key`` exists."""
+        return any(_LOAD.match(path.rpartition("/")[2])["key"] == key for path in self.load_paths(name))
+
+    def append_keyed(self, name: str, df: DataFrame, key: str, partition_by: str | None = None) -> bool:
+        """Write ``df`` as the next load unless a finished one has the same ``key`` (``writer.number``).
+
+        Writers with keys of their own can append to one table in any order.
+        Returns whether rows were written.
+        """
+        if self.key_done(name, key):
+            return False
+        path = f"{self.table_path(name)}/load={self.next_load_number(name):06d}-{key}-{uuid.uuid4().hex[:8]}"
+        _writer(df, partition_by).parquet(path)
+        return True
 
     def load_done(self, name: str, load_number: int) -> bool:
         """Whether a finished load folder with this number exists."""
