@@ -30,11 +30,6 @@ def _flat_columns(spark: SparkSession, folder: str) -> list[dict]:
     return declared_columns(read_table(spark, folder, "column_specs"))
 
 
-def _fact_inputs(flat: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    stores, suppliers = dims.dim_store(flat), dims.dim_supplier(flat)
-    return fact.fact_content(flat, stores, suppliers), stores, suppliers
-
-
 # Sources
 
 def ingest_flat(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +121,9 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_append_idempotent(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.fact_append_idempotent(_base(spark, folder), _late(spark, folder))
+    """Write the first batch's fact rows, append what the later batch adds, and return the written fact."""
+    first, late = incremental.batch_facts(_base(spark, folder), _late(spark, folder))
+    return warehouse.append_batches(TableStore(spark, scratch_path(spark, "fact")), first, late)
 
 
 def row_hash_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,29 +212,33 @@ def repeated_rows_by_file(spark: SparkSession, folder: str) -> DataFrame:
 # Marts
 
 def _mart_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The flat rows and their fact measures; store and supplier ids are not needed by these marts."""
+    """The flat rows and their fact measures.
+
+    These marts need no store or supplier ids, and no breed or category ids of
+    the dimensions that they join.
+    """
     flat = _base(spark, folder)
     return flat, fact.fact_content(flat, None, None)
 
 
 def mart_product_sales(spark: SparkSession, folder: str) -> DataFrame:
     flat, f = _mart_inputs(spark, folder)
-    return marts.mart_product_sales(f, dims.dim_product(flat))
+    return marts.mart_product_sales(f, dims.products_with_category_text(flat))
 
 
 def mart_product_sales_all(spark: SparkSession, folder: str) -> DataFrame:
     flat, f = _mart_inputs(spark, folder)
-    return marts.mart_product_sales_all(f, dims.dim_product(flat))
+    return marts.mart_product_sales_all(f, dims.products_with_category_text(flat))
 
 
 def mart_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     flat, f = _mart_inputs(spark, folder)
-    return marts.mart_customer_sales(f, dims.dim_customer(flat))
+    return marts.mart_customer_sales(f, dims.customers_with_breed_text(flat))
 
 
 def mart_customer_sales_all(spark: SparkSession, folder: str) -> DataFrame:
     flat, f = _mart_inputs(spark, folder)
-    return marts.mart_customer_sales_all(f, dims.dim_customer(flat))
+    return marts.mart_customer_sales_all(f, dims.customers_with_breed_text(flat))
 
 
 def mart_time_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,18 +269,18 @@ def mart_store_sales_all(spark: SparkSession, folder: str) -> DataFrame:
 def mart_supplier_sales(spark: SparkSession, folder: str) -> DataFrame:
     flat = _base(spark, folder)
     f, suppliers = _supplier_fact(flat)
-    return marts.mart_supplier_sales(f, suppliers, dims.dim_product(flat))
+    return marts.mart_supplier_sales(f, suppliers, dims.products_with_category_text(flat))
 
 
 def mart_supplier_sales_all(spark: SparkSession, folder: str) -> DataFrame:
     flat = _base(spark, folder)
     f, suppliers = _supplier_fact(flat)
-    return marts.mart_supplier_sales_all(f, suppliers, dims.dim_product(flat))
+    return marts.mart_supplier_sales_all(f, suppliers, dims.products_with_category_text(flat))
 
 
 def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     flat, f = _mart_inputs(spark, folder)
-    return marts.mart_product_quality(f, dims.dim_product(flat))
+    return marts.mart_product_quality(f, dims.products_with_category_text(flat))
 
 
 def mart_time_sales_after_late(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,12 +334,8 @@ def dq_checks(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     }
 
 
-def dq_report(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.violation_counts(dq_checks(spark, folder))
-
-
-def dq_gate(spark: SparkSession, folder: str, blocking: tuple[str, ...] = ("primary_key",)) -> DataFrame:
-    """Write every rule's violation rows as tables, fail when a blocking rule has any, return the counts."""
+def dq_report(spark: SparkSession, folder: str, blocking: tuple[str, ...] = ()) -> DataFrame:
+    """Write every rule's violation rows as tables, fail when a ``blocking`` rule has any, return the counts."""
     store = TableStore(spark, scratch_path(spark, "quality"))
     return quality.gate(store, dq_checks(spark, folder), blocking)
 
