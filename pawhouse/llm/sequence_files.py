@@ -33,7 +33,8 @@ from pawhouse.session import scratch_path
 LENGTH, SEQUENCES = 2048, 64
 #: A lone space between two other characters always starts a pre-token, so the parts around it encode apart.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_KEPT, _KEPT_CHARS = 400_000, 40
+#: Parts an encoder remembers at most (some 300 MB), and the length of the longest.
+_KEPT, _KEPT_CHARS = 1_500_000, 40
 
 
 @lru_cache(2)
@@ -63,7 +64,7 @@ class PartEncoder:
         if len(self.known) > _KEPT:
             self.known = {}
         known = self.known
-        new = list({part for each in parts for part in each if part not in known})
+        new = list(set().union(*parts).difference(known))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         ids = {part: np.asarray(e.ids, self.width).tobytes() for part, e in zip(new, found, strict=True)}
         known.update(ids)
