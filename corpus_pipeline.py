@@ -16,10 +16,11 @@ from pawhouse.session import scratch_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language (no letters); set ``lang`` where it was missing."""
+    """Drop documents without letters; set ``lang`` where it was missing and there are labels to learn from."""
     found = language_profiles.identify(docs, language_profiles.learn_profiles(docs))
-    kept = found.where(F.col("lang_pred") != language_profiles.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != language_profiles.UNKNOWN
+    kept = found.where(known | F.col("text").rlike(r"\p{L}"))
+    return kept.withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
