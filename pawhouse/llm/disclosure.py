@@ -100,7 +100,7 @@ def _neighbours(spans: DataFrame) -> DataFrame:
 def disclosing_terms(texts: DataFrame, near: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
     """Pairs (entity, term, kind) whose disclosure, from 0 or less to 1, exceeds a threshold.
 
-    ``texts`` (text_key, text) is the corpus, ``near`` holds the words next to entities.
+    ``texts`` (text_key, text) is the corpus, each text once; ``near`` holds the words next to entities.
     """
     seen = near.select("entity", "term", "text_key").distinct()
     together = seen.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
@@ -113,6 +113,15 @@ def disclosing_terms(texts: DataFrame, near: DataFrame, generalise: float = GENE
             .select("entity", "term", F.when(F.col("disclosure") >= remove, KINDS.index("name")).otherwise(KINDS.index("term")).alias("kind")))
 
 
+def _each_text_once(spark: SparkSession, keyed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` (text_key, text) without copies; only texts that have copies are moved."""
+    repeated_at = scratch_path(spark, "repeated-texts")
+    keys.groupBy("text_key").count().where("count > 1").select("text_key").write.parquet(repeated_at)
+    repeated = spark.read.parquet(repeated_at)
+    copies = keyed.join(repeated, "text_key", "left_semi").dropDuplicates(["text_key"])
+    return keyed.join(repeated, "text_key", "left_anti").unionByName(copies)
+
+
 def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Spans of every row of ``docs`` (doc_id, text): doc_id, text_key, base, spans.
 
@@ -127,7 +136,7 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     base = spark.read.parquet(base_at)
     _neighbours(base.where("text is not null")).write.parquet(near_at)
     near = spark.read.parquet(near_at)
-    told = disclosing_terms(keyed.select("text_key", "text"), near)
+    told = disclosing_terms(_each_text_once(spark, keyed.select("text_key", "text"), base.select("text_key")), near)
     more = (near.distinct().join(told, ["entity", "term"]).groupBy("text_key", "start", "stop").agg(F.max("kind").alias("kind"))
             .groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("more")))
     plain = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop")))

@@ -53,3 +53,13 @@ def test_terms_that_give_an_entity_away(spark):
         assert got[k].clean == texts[k].replace("zorblax", "").replace("zor@example.com", "[EMAIL]")
     assert all(not got[k].spans and got[k].clean == texts[k] for k in range(6, 106))
     assert find_personal_data(spark, docs.limit(0)).count() == 0
+
+
+def test_copies_of_a_text_are_one_piece_of_evidence(spark):
+    # A made-up name and address; one of the three texts that hold them has many copies.
+    texts = [f"{' '.join(words(k, 8))} write to zorblax the great at zor@example.com today" for k in range(3)]
+    texts += [texts[0]] * 300 + [f"{' '.join(words(k, 30))} write to the great people at home today" for k in range(100, 200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in find_personal_data(spark, docs).collect():
+        named = {texts[r.doc_id][s.start:s.stop]: KINDS[s.kind] for s in r.spans}
+        assert named == ({"zorblax": "name", "zor@example.com": "email"} if "zorblax" in texts[r.doc_id] else {})
