@@ -6,6 +6,8 @@ posting lists; lists that grow too long get more centroids. A vector near the
 boundary of several lists is put into each of them. The centroids form a
 neighbour graph that every task holds in memory and walks from a few pivots; a
 query reads only lists whose centroid is not much farther than the nearest one.
+How much farther, and how many lists at most, follows from the true neighbours of
+a sample of the queries, so that recall does not fall as the table grows.
 Scores are exact inner products of the original vectors.
 
 Defined results for odd input: vectors that are null, zero, or hold null or
@@ -30,7 +32,8 @@ LIST_SIZE, DEGREE = 1024, 16
 #: The centroids and their graph, which every task holds, take at most this much; beyond it lists grow longer.
 INDEX_BYTES = 64 << 20
 BOUNDARY, MAX_COPIES = 1.05, 4
-REACH, MAX_LISTS = 1.3, 16
+#: The share of true neighbours that must be found for a sample of so many queries; above 0.9 by more than the sample errs.
+RECALL, SAMPLE = 0.95, 256
 
 
 def matrix(column: pa.Array, dtype: type = np.float64) -> np.ndarray:
@@ -55,6 +58,10 @@ class CentroidGraph:
         """(ids, distances) of about the ``k`` nearest centroids of each point, nearest first."""
         own = (points ** 2).sum(1)[:, None]
         rows = np.arange(len(points))[:, None]
+        if 8 * k >= len(self.centroids):  # a walk to that many would cost more than to look at all
+            far = self.squares - 2 * points @ self.centroids.T
+            ids = np.argsort(far, 1)[:, :k]
+            return ids, np.sqrt(np.maximum(far[rows, ids] + own, 0))
         width = min(max(beam, k), len(self.centroids))
         far = self.squares[self.pivots] - 2 * points @ self.centroids[self.pivots].T
         order = np.argsort(far, 1)[:, :width]
@@ -109,16 +116,66 @@ def _assign(graph, norm: float, copies: int):
     return run
 
 
-def _route(graph, norm: float, blocks: np.ndarray):
+def _lifted(queries: np.ndarray, norm: float) -> np.ndarray:
+    return level(queries * (norm / np.sqrt((queries ** 2).sum(1))[:, None]), norm)
+
+
+def _true_neighbours(queries, own: np.ndarray, k: int):
+    """The ``k`` best vectors of each query in a task's rows, without those equal to the query."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = len(own)
+        score, ids, keys = np.zeros((n, 0)), np.zeros((n, 0), np.int64), np.zeros((n, 0), np.int64)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 4000):
+                part = batch.slice(at, 4000)
+                key = part.column("h1").to_numpy()
+                new = np.where(own[:, None] == key, -np.inf, queries.value @ matrix(part.column("embedding")).T)
+                score = np.hstack([score, new])
+                ids = np.hstack([ids, np.broadcast_to(part.column("vec_id").to_numpy(), new.shape)])
+                keys = np.hstack([keys, np.broadcast_to(key, new.shape)])
+                best = np.argsort(-score, 1)[:, :k]
+                score, ids, keys = (np.take_along_axis(x, best, 1) for x in (score, ids, keys))
+        rows, columns = np.nonzero(score > -np.inf)
+        yield pa.RecordBatch.from_pydict({"query": rows, "vec_id": ids[rows, columns], "h1": keys[rows, columns], "score": score[rows, columns]})
+    return run
+
+
+def _reach(spark: SparkSession, graph, norm: float, stored: DataFrame, lists: DataFrame, asked: DataFrame, k: int) -> tuple[float, int]:
+    """How much farther than the nearest centroid, and how many lists, a query must look to find its neighbours."""
+    sample = asked.select("h1", "embedding").orderBy(F.xxhash64("h1")).limit(SAMPLE).toArrow()
+    if not sample.num_rows:
+        return 1.0, 1
+    queries = matrix(sample["embedding"].combine_chunks())
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    true = stored.select("vec_id", "h1", "embedding").mapInArrow(
+        _true_neighbours(spark.sparkContext.broadcast(queries), sample["h1"].to_numpy(), k), "query long, vec_id long, h1 long, score double")
+    true = true.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query", "vec_id", "h1")
+    places = (lists.select("list", "vec_id", F.xxhash64("embedding").alias("h1")).join(F.broadcast(true), ["vec_id", "h1"])
+              .groupBy("query", "vec_id", "h1").agg(F.collect_set("list").alias("lists")).select("query", "lists").collect())
+    if not places:
+        return 1.0, 1
+    points, n_lists = _lifted(queries, norm), 16
+    while True:
+        near, far = graph.value.nearest(points, n_lists)
+        ratio = [dict(zip(a.tolist(), (b / max(b[0], 1e-6)).tolist(), strict=True)) for a, b in zip(near, far, strict=True)]
+        needed = sorted(min(ratio[p.query].get(x, np.inf) for x in p.lists) for p in places)
+        reach = needed[int(np.ceil(RECALL * len(needed))) - 1]
+        if reach < np.inf or n_lists >= len(graph.value.centroids):
+            return reach, n_lists
+        n_lists *= 2
+
+
+def _route(graph, norm: float, lengths: np.ndarray, blocks: np.ndarray, reach: float, n_lists: int, k: int):
     """Send every query to all blocks of the lists within reach."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, min(1000, (1 << 20) // len(graph.value.centroids)))
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                queries = matrix(part.column("embedding"))
-                queries = queries * (norm / np.sqrt((queries ** 2).sum(1))[:, None])
-                lists, far = graph.value.nearest(level(queries, norm), MAX_LISTS)
-                rows, columns = np.nonzero(far <= REACH * far[:, :1] + 1e-6)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                lists, far = graph.value.nearest(_lifted(matrix(part.column("embedding")), norm), n_lists)
+                # Short lists alone may hold fewer than k different vectors: go on until they cannot.
+                nearer = np.cumsum(lengths[lists], 1) - lengths[lists]
+                rows, columns = np.nonzero((far <= reach * far[:, :1] + 1e-5) | (nearer < MAX_COPIES * (k + 1)))
                 chosen = lists[rows, columns]
                 again = blocks[chosen]
                 block = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
@@ -197,8 +254,9 @@ def search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int =
     n_blocks = F.element_at(F.lit(blocks.tolist()), F.col("list") + 1) if blocks.max() > 1 else F.lit(1)
     held = lists.select("list", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int").alias("block"), F.lit(False).alias("is_query"), "vec_id",
                         F.lit(0).cast("bigint").alias("h1"), F.lit(0).cast("bigint").alias("h2"), "embedding")
+    reach, n_lists = _reach(spark, graph, norm, stored, lists, asked, k)
     routed = asked.dropDuplicates(["h1", "h2"]).select("h1", "h2", "embedding").mapInArrow(
-        _route(graph, norm, blocks), f"list int, block int, {_fields(asked, 'h1', 'h2', 'embedding')}")
+        _route(graph, norm, lengths, blocks, reach, n_lists, k), f"list int, block int, {_fields(asked, 'h1', 'h2', 'embedding')}")
     sent = routed.select("list", "block", F.lit(True).alias("is_query"), F.lit(0).cast("bigint").alias("vec_id"), "h1", "h2", "embedding")
     by_block = held.unionByName(sent).repartition("list", "block").sortWithinPartitions("list", "block", "is_query")
     scored = by_block.mapInArrow(_score(k + 1), "h1 long, h2 long, vec_id long, score double")

@@ -28,6 +28,17 @@ def test_recall_and_exact_scores(spark, monkeypatch):
     assert len(got) == len(expected) and len(got & expected) >= 0.9 * len(expected)
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "LIST_SIZE", 16)
+    # Made-up vectors without groups: neighbours are spread over many of the 250 lists.
+    vectors = np.random.default_rng(8).normal(size=(4000, 24)).astype(np.float32)
+    table = {k: v.tolist() for k, v in enumerate(vectors)}
+    frame = spark.createDataFrame(list(table.items()), "vec_id long, embedding array<float>")
+    got = {(r.query_id, r.vec_id) for r in search(spark, frame, frame.where("vec_id % 10 = 0"), 10).collect()}
+    expected = {(q, v) for q, _, v, _ in brute_force(table, range(0, 4000, 10), 10)}
+    assert len(got & expected) / len(expected) >= 0.9
+
+
 def test_small_tables_ties_and_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     table = {k: [1.0, float(k % 3), 0.5] for k in range(1, 70)}
