@@ -6,12 +6,14 @@ Each function takes a session and the folder that holds the tables as
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawhouse.llm import (
+    article_text,
     byte_pairs,
     chat_format,
     disclosure,
@@ -20,7 +22,9 @@ from pawhouse.llm import (
     order_minhash,
     phrase_index,
     posting_lists,
+    repeated_runs,
     sequence_files,
+    vector_codes,
     web_archive,
 )
 
@@ -118,3 +122,27 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return web_archive.look_up(index, pages).select(
         "page_id", F.when(stored, F.octet_length("payload").cast("bigint")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return article_text.extract_articles(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself: its longest run in periods, and digests of all runs and of the text without them."""
+    found = repeated_runs.collapse_runs(docs)
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run.length * best.period > best.length * run.period, run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def vector_code_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, its error and that of its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(spark, table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    return vector_codes.with_label_errors(codes).select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
