@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawhouse.plans import approx, dims, fact, incremental, marts, quality, reports, warehouse
+from pawhouse.functions.calendar import date_key
+from pawhouse.plans import approx, customers, daily_fact, deliveries, dims, fact, incremental, marts, quality, reports, warehouse
 from pawhouse.session import scratch_path
 from pawhouse.sinks.store import TableStore
 from pawhouse.sources import csv_lines
@@ -126,6 +127,31 @@ def fact_append_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.append_batches(TableStore(spark, scratch_path(spark, "fact")), first, late)
 
 
+def fact_sales_by_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact by day, add the later batch, and return the rows of every day before and after."""
+    store = TableStore(spark, scratch_path(spark, "fact"))
+    base, late = _base(spark, folder), _late(spark, folder)
+    first, second = incremental.batch_facts(base, late)
+    daily_fact.load_days(store, first, base.select(date_key(F.col("sale_date")).alias("date_id")))
+    store.write("days_before", daily_fact.day_counts(store))
+    daily_fact.load_days(store, second, late.select(date_key(F.col("sale_date")).alias("date_id")))
+    before = store.read("days_before").select(F.col("date_id").alias("_day"), F.col("n_rows").alias("rows_before"))
+    return daily_fact.day_counts(store).join(before, F.col("date_id").eqNullSafe(F.col("_day")), "left").select(
+        "date_id", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.col("n_rows").alias("rows_after"), F.col("revenue").alias("revenue_after"))
+
+
+def withdraw_export_file(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """Load both batches, take one export file back out (the last of the later batch), and return the fact."""
+    store = TableStore(spark, scratch_path(spark, "fact"))
+    late = _late(spark, folder)
+    for content in incremental.batch_facts(_base(spark, folder), late, keep=("source_file",)):
+        deliveries.load_delivery(store, content)
+    source_file = source_file or late.agg(F.max("source_file")).first()[0]
+    if source_file is not None:
+        deliveries.withdraw_file(store, source_file)
+    return warehouse.read_fact(store)
+
+
 def row_hash_key(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.row_hash_key(_base(spark, folder), _late(spark, folder))
 
@@ -201,6 +227,10 @@ def customer_changes(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_changes_between(_base(spark, folder), _late(spark, folder))
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.dim_customer_history(_base(spark, folder), _late(spark, folder))
+
+
 def late_dates_affected(spark: SparkSession, folder: str) -> DataFrame:
     return reports.late_dates_affected(_base(spark, folder), _late(spark, folder))
 
@@ -283,6 +313,20 @@ def mart_product_quality(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mart_product_quality(f, dims.products_with_category_text(flat))
 
 
+def mart_sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    flat = _base(spark, folder)
+    f, stores = _store_fact(flat)
+    return marts.mart_sales_cube(f, dims.products_with_category_text(flat), stores)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(_base(spark, folder).unionByName(_late(spark, folder)))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.products_bought_together(_base(spark, folder).unionByName(_late(spark, folder)))
+
+
 def mart_time_sales_after_late(spark: SparkSession, folder: str) -> DataFrame:
     base, late = _base(spark, folder), _late(spark, folder)
     merged = incremental.fact_append_idempotent(base, late)

@@ -34,6 +34,15 @@ def missing_copies(loaded: DataFrame, batch: DataFrame, cols: list[str]) -> Data
     return counts.select(*cols, (F.col("_want") - F.col("_have")).alias("_add")).filter(F.col("_add") > 0)
 
 
+def sum_counts(frames: dict[str, DataFrame], cols: list[str]) -> DataFrame:
+    """One row per content of ``cols`` in any frame (NULL equal to NULL) with its summed ``n`` of each, named by the keys."""
+    tagged = None
+    for name, df in frames.items():
+        part = df.select(*cols, *[(F.col("n") if other == name else F.lit(0)).cast("long").alias(other) for other in frames])
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy(*cols).agg(*[F.sum(name).alias(name) for name in frames])
+
+
 def expand_copies(counted: DataFrame, cols: list[str], count_col: str = "_add") -> DataFrame:
     """Turn (content, k) rows into k copies of the content, in chunks of at most COPY_CHUNK.
 

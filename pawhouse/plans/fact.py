@@ -46,15 +46,17 @@ def _state_match(flat_state: Column, dim_state: Column, state_match: str) -> Col
 
 
 def fact_content(flat: DataFrame, stores: DataFrame | None, suppliers: DataFrame | None,
-                 state_match: str = "exact") -> DataFrame:
+                 state_match: str = "exact", keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows without sale_id: dimension keys and measures of every matching flat row.
 
+    Flat columns named in ``keep`` follow unchanged.
+
     ``stores`` or ``suppliers`` may be None when that id is not needed and the
     dimension was built from these same flat rows with exact matching: every
     matchable row then matches exactly one member, so the join would neither
     drop nor repeat a row, and the id column is left NULL instead.
     """
-    f = matchable(flat.select(*_FLAT_FOR_FACT)).alias("f")
+    f = matchable(flat.select(*_FLAT_FOR_FACT, *keep)).alias("f")
     joined = f
     store_id = F.lit(None).cast("int")
     supplier_id = F.lit(None).cast("int")
@@ -81,6 +83,7 @@ def fact_content(flat: DataFrame, stores: DataFrame | None, suppliers: DataFrame
         date_key(F.col("f.sale_date")).alias("date_id"),
         F.col("f.sale_quantity").alias("sale_quantity"),
         F.col("f.sale_total_price").alias("sale_total_price"),
+        *[F.col(f"f.{c}") for c in keep],
     )
 
 

@@ -142,11 +142,11 @@ def upsert_dim_date(base: DataFrame, late: DataFrame) -> DataFrame:
     return dims.dim_date(base.select("sale_date").unionByName(late.select("sale_date")))
 
 
-def batch_facts(base: DataFrame, late: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fact content of each batch under store and supplier ids that are stable over both."""
+def batch_facts(base: DataFrame, late: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Fact content of each batch, with the flat columns in ``keep``, under store and supplier ids that are stable over both."""
     stores = store_dimension_ids(stable_keys_store(base, late))
     suppliers = supplier_dimension_ids(stable_keys_supplier(base, late))
-    return fact_content(base, stores, suppliers), fact_content(late, stores, suppliers)
+    return fact_content(base, stores, suppliers, keep=keep), fact_content(late, stores, suppliers, keep=keep)
 
 
 def fact_append_idempotent(base: DataFrame, late: DataFrame) -> DataFrame:

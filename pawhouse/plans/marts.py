@@ -138,3 +138,26 @@ def mart_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
         "product_id", F.col("name").alias("product_name"), "rating", "reviews",
         F.col("units").cast("long").alias("total_sales"), rounded_total(F.col("revenue")).alias("total_revenue"),
     ).orderBy(F.col("rating").desc_nulls_last(), F.col("product_id").asc())
+
+
+def mart_sales_cube(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units, sales and buyers by pet category, store country and year, with all subtotals.
+
+    The fact is first reduced to one row per group and customer, and each
+    subtotal keeps its customers apart until the end, so distinct buyers are
+    exact and a grand total is no single task's work. ``all_...`` tells a
+    subtotal from a group whose value is missing.
+    """
+    keys = ["category_name", "store_country", "year"]
+    by_ids = fact.groupBy("product_id", "store_id", "customer_id", F.floor(F.col("date_id") / 10000).cast("int").alias("year")).agg(
+        F.sum("sale_total_price").alias("revenue"), F.sum("sale_quantity").alias("units"), F.count(F.lit(1)).alias("sales"))
+    named = by_ids.join(products.select("product_id", "category_name"), "product_id", "left").join(
+        stores.select("store_id", F.col("country").alias("store_country")), "store_id", "left")
+    subsets = [[k for i, k in enumerate(keys) if bits >> i & 1] + ["customer_id"] for bits in range(1 << len(keys))]
+    flags = {"all_categories": "category_name", "all_countries": "store_country", "all_years": "year"}
+    per_buyer = named.groupingSets([[F.col(c) for c in subset] for subset in subsets], *keys, "customer_id").agg(
+        *[(F.grouping(k) == 1).alias(flag) for flag, k in flags.items()],
+        F.sum("revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("sales").alias("sales"))
+    return per_buyer.groupBy(*keys, *flags).agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("units").alias("units"), F.sum("sales").alias("sales"),
+        F.count("customer_id").alias("buyers"))

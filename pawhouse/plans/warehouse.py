@@ -113,7 +113,7 @@ def sale_month(date_id: F.Column) -> F.Column:
 
 def append_content(store: TableStore, content: DataFrame, days: DataFrame) -> None:
     """Append the rows of ``content`` that the fact does not hold yet; ``days`` lists their ``date_id`` without a join."""
-    loaded = store.read_loads("fact_sales", schema=LOADED_FACT)
+    loaded = loaded_fact(store)
     append_fact(store, content if loaded is None else rows_to_append(
         loaded.filter(touched_months(days)).select(*FACT_CONTENT_COLUMNS), content, FACT_CONTENT_COLUMNS))
 
@@ -133,9 +133,21 @@ def append_fact(store: TableStore, content: DataFrame, key: str | None = None) -
         store.append("fact_sales", rows, partition_by=FACT_PARTITION)
 
 
+#: Sale ids taken back out of the fact, partitioned like it.
+WITHDRAWN_SALES = "withdrawn_sales"
+WITHDRAWN_SCHEMA = T.StructType([T.StructField("sale_id", T.LongType()), T.StructField(FACT_PARTITION, T.IntegerType())])
+
+
+def loaded_fact(store: TableStore) -> DataFrame | None:
+    """Every loaded fact row that was not withdrawn, with its sale month."""
+    loaded = store.read_loads("fact_sales", schema=LOADED_FACT)
+    withdrawn = store.read_loads(WITHDRAWN_SALES, schema=WITHDRAWN_SCHEMA)
+    return loaded if loaded is None or withdrawn is None else loaded.join(withdrawn.select("sale_id"), "sale_id", "left_anti")
+
+
 def read_fact(store: TableStore) -> DataFrame | None:
     """Every loaded fact row, with the fact's own columns."""
-    loaded = store.read_loads("fact_sales", schema=LOADED_FACT)
+    loaded = loaded_fact(store)
     return None if loaded is None else loaded.select(*FACT_COLUMNS)
 
 
