@@ -28,13 +28,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawhouse.llm.shared_files import create, open_random
+from pawhouse.llm.words import slices
 from pawhouse.session import scratch_path
 
 LENGTH, SEQUENCES = 2048, 64
 #: A lone space between two other characters always starts a pre-token, so the parts around it encode apart.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-#: Parts an encoder remembers at most (some 300 MB), and the length of the longest.
-_KEPT, _KEPT_CHARS = 1_500_000, 40
+#: Parts that an encoder remembers, and the length of the longest: some 150 MB.
+_KEPT, _KEPT_CHARS = 1_000_000, 40
+#: Bytes of text encoded at a time; only a longer text exceeds them.
+_GROUP = 1 << 20
 
 
 @lru_cache(2)
@@ -61,10 +64,10 @@ class PartEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian integers of the encoder's width."""
         parts = [_CUT.split(text) for text in texts]
-        if len(self.known) > _KEPT:
-            self.known = {}
+        new = list(set().union(*parts).difference(self.known))
+        if len(self.known) + len(new) > _KEPT:
+            self.known, new = {}, list(set().union(*parts))
         known = self.known
-        new = list(set().union(*parts).difference(known))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         ids = {part: np.asarray(e.ids, self.width).tobytes() for part, e in zip(new, found, strict=True)}
         known.update(ids)
@@ -120,8 +123,7 @@ def _write_shards(tokenizer: str, end_id: int, folder: str, length: int, sequenc
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = writer = None
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            for part in slices(batch, "text", _GROUP):
                 if writer is None:
                     encoder = part_encoder(tokenizer, end_id)
                     writer = _ShardWriter(folder, encoder.width, length, sequences)
