@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -60,21 +61,37 @@ class PartEncoder:
     def __init__(self, tokenizer: str, end_id: int):
         self.tokenizer, self.known = load_tokenizer(tokenizer), {}
         self.width = np.uint16 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
+        self.code = "H" if self.width is np.uint16 else "I"
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian integers of the encoder's width."""
-        parts = [_CUT.split(text) for text in texts]
-        new = list(set().union(*parts).difference(self.known))
+        """The ids of each text as little-endian integers of the encoder's width.
+
+        A part is known by what follows its lone space. Other parts, such as the
+        first of a text, are known by all of it and a space at the end, which
+        the former never have.
+        """
+        keys = []
+        for text in texts:
+            first, *rest = text.split(" ")
+            keys.append([first + " ", *rest])
+        new = set().union(*keys).difference(self.known)
+        # White space around a piece means that some spaces were not alone, so cuts may be wrong.
+        odd = {k for k in new if not k[:1].strip() or (k[-1] != " " and k[-1].isspace()) or (k[-1] == " " and k[-2:-1].isspace())}
+        if odd:
+            for i, text in enumerate(texts):
+                if not odd.isdisjoint(keys[i]):
+                    first, *rest = _CUT.split(text)
+                    keys[i] = [first + " ", *[part + " " if part[-1] == " " else part[1:] for part in rest]]
+            new = set().union(*keys).difference(self.known)
         if len(self.known) + len(new) > _KEPT:
-            self.known, new = {}, list(set().union(*parts))
-        known = self.known
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        ids = {part: np.asarray(e.ids, self.width).tobytes() for part, e in zip(new, found, strict=True)}
-        known.update(ids)
-        encoded = [b"".join(map(known.__getitem__, each)) for each in parts]
-        for part in new:
-            if len(part) > _KEPT_CHARS:
-                del known[part]
+            self.known, new = {}, set().union(*keys)
+        known, new = self.known, list(new)
+        found = self.tokenizer.encode_batch_fast([k[:-1] if k[-1] == " " else " " + k for k in new], add_special_tokens=False)
+        known.update({key: array(self.code, e.ids).tobytes() for key, e in zip(new, found, strict=True)})
+        encoded = [b"".join(map(known.__getitem__, each)) for each in keys]
+        for key in new:
+            if len(key) > _KEPT_CHARS:
+                del known[key]
         return encoded
 
 
