@@ -43,9 +43,11 @@ def sum_counts(frames: dict[str, DataFrame], cols: list[str]) -> DataFrame:
     return tagged.groupBy(*cols).agg(*[F.sum(name).alias(name) for name in frames])
 
 
-def expand_copies(counted: DataFrame, cols: list[str], count_col: str = "_add") -> DataFrame:
+def expand_copies(counted: DataFrame, cols: list[str], count_col: str = "_add", number: str | None = None) -> DataFrame:
     """Turn (content, k) rows into k copies of the content, in chunks of at most COPY_CHUNK.
 
+    With ``number``, a column of that name counts the copies of each content from 1.
+
     The chunk rows are spread by hash before the second explode, so one content
     with a huge count is regenerated by many tasks, not one.
     """
@@ -58,7 +60,7 @@ def expand_copies(counted: DataFrame, cols: list[str], count_col: str = "_add")
         "_copy",
         F.explode(F.sequence(F.lit(1).cast("long"),
                              F.least(F.lit(COPY_CHUNK).cast("long"), F.col(count_col) - F.col("_chunk") * COPY_CHUNK))),
-    ).select(*cols)
+    ).select(*cols, *([(F.col("_chunk") * COPY_CHUNK + F.col("_copy")).alias(number)] if number else []))
 
 
 def rows_to_append(loaded: DataFrame, batch: DataFrame, cols: list[str]) -> DataFrame:
