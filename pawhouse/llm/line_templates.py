@@ -1,19 +1,21 @@
 """Line deduplication with a fixed-depth tree of line templates.
 
-A line's place in the tree is its token count and its leading tokens; tokens
-with a digit are variable from the start. Below that, the rest of the line
-is cut into blocks, and a line belongs to the template that has all of its
-blocks and to those that leave one block open as a variable field. Lines that differ
-in one field thus share a template, whatever order they arrive in.
-
-A template recurs if it stands in enough documents that are not copies of one
-another; its lines are then dropped from all of them. Copies of a whole document
-are told by its longest word, which edits seldom touch: lines that recur only in
-copies stay, as they are no boilerplate but one text kept several times.
+A line's node in the tree is its token count and its leading tokens; tokens
+with a digit are variable from the start. Spark counts, at each node that several
+documents reach, in how many documents each token stands at each place. A token that
+few have there is the value of a variable field and becomes a wildcard, if
+no more than a third of the line does. "Written by Anna Meyer for the sports
+desk" thus shares a template with the same line about others. Long lines also
+share one if they differ in one half only, so that a change to a well-known line hides nothing.
+
+A template recurs if it stands in three documents of which no two are copies; its
+lines are then dropped from all documents. Copies are told by the rest of the text:
+they agree in many of their documents' least shingle hashes. Lines that only
+copies share stay, as they are no boilerplate but one text kept several times.
 
 Defined results for odd input: a null text stays null, an empty one stays empty;
-lines of under five tokens always stay; repeated rows are copies. Other
-columns pass through.
+lines without tokens stay; repeated rows are copies, and each returns. Other columns
+pass through, but for ``n_lines`` and ``n_dropped``, which are replaced.
 """
 
 from __future__ import annotations
@@ -22,105 +24,168 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawhouse.llm.scratch import Scratch
 from pawhouse.llm.words import mix, runs, slices, text_buffer
-from pawhouse.session import scratch_path
 
-DEPTH = 3
-BLOCKS = 2
-MIN_TOKENS = 5
+DEPTH = 2
+#: Documents with a template that makes it recur, none a copy of another; tokens in fewer documents are field values.
 MIN_DOCUMENTS = 3
-#: Of the documents with a template, the least share that must differ from each other.
-MIN_DIFFERENT = 0.5
-
+#: At most this share of a template's tokens are wildcards.
+MAX_OPEN = 1 / 3
+#: Hashes that tell copies, and how many of them copies share at least.
+HASHES, SHARED = 16, 6
+#: Bits of the filter of nodes that every task holds; if full, it lets more lines through, which a join then removes.
+FILTER_BITS = 1 << 24
+#: Lines of this many tokens also belong to the two templates that leave one half of them open.
+LONG = 12
 
 _CODES = np.arange(256)
 _TOKEN = ~np.isin(_CODES, list(b" \t\n\v\f\r"))
 _VALUES = _CODES.astype(np.uint64) + np.uint64(1)
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
+_SHINGLE = 5
+_SEEDS = mix(np.arange(101, 101 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
 
-def line_templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The templates of all lines of a text column.
-
-    Returns arrays (text, line, template) with one entry per template that a line
-    belongs to, and one value per text that stands for its longest token.
-    """
+def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """All lines with tokens of a text column: (text, number in it, first token, token count, node), and all tokens."""
     data, offsets = text_buffer(texts)
     tokens, starts, stops = runs(data, offsets, _TOKEN, _VALUES)
-    first = np.searchsorted(starts, offsets, "left")
-    size = np.minimum(stops - starts, (1 << 15) - 1).astype(np.uint64)
-    longest = np.zeros(len(texts), np.uint64)
-    some = first[:-1] < first[1:]
-    longest[some] = np.maximum.reduceat(size << np.uint64(48) | tokens >> np.uint64(16), first[:-1][some]) if some.any() else 0
-
     digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
     tokens = np.where(digits[stops] > digits[starts], _VARIABLE, tokens)
     lines = np.sort(np.concatenate([offsets[:-1], np.flatnonzero(data == 0x0A) + 1]))
     text = np.searchsorted(offsets[1:], lines, "right")
     edge = np.searchsorted(starts, np.append(lines, len(data)), "left")
-    n = np.diff(edge)
-    keep = (n >= MIN_TOKENS) & (text < len(texts))
+    keep = (np.diff(edge) > 0) & (text < len(texts))
     # Where empty lines and texts share a place, the last entry holds the tokens.
     number = np.arange(len(lines)) - np.searchsorted(lines, np.append(offsets[:-1], len(data)), "right")[text] + 1
-    begin, n, text, number = edge[:-1][keep], n[keep].astype(np.int64), text[keep], number[keep]
-
-    # Sums of tokens mixed with their place tell any stretch of a line apart in two lookups.
-    place = np.arange(len(tokens)) - edge[np.searchsorted(edge, np.arange(len(tokens)), "right") - 1]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + place.astype(np.uint64) * _VARIABLE), dtype=np.uint64)])
-    lead = mix(sums[begin + DEPTH] - sums[begin] + n.astype(np.uint64))
-    cuts = [begin + DEPTH + (n - DEPTH) * k // BLOCKS for k in range(BLOCKS + 1)]
-    blocks = [mix(sums[b] - sums[a] + np.uint64(k)) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))]
-    # A field may only stay open if what is left still says enough.
-    wide = n >= 4 * DEPTH
-    whole = mix(lead + sum(blocks))
-    opened = [mix(lead + sum(b for j, b in enumerate(blocks) if j != k))[wide] for k in range(BLOCKS)]
-    return (np.concatenate([text, *[text[wide]] * BLOCKS]), np.concatenate([number, *[number[wide]] * BLOCKS]),
-            np.concatenate([whole, *opened]).view(np.int64), longest.view(np.int64))
-
-
-def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each template once per document, with the document's longest token."""
-    for batch in batches:
-        for part in slices(batch, "text"):
-            text, _, template, longest = line_templates(part.column("text"))
-            order = np.lexsort((template, text))
-            text, template = text[order], template[order]
-            fresh = np.concatenate([[True], (text[1:] != text[:-1]) | (template[1:] != template[:-1])])[:len(text)]
-            yield pa.RecordBatch.from_pydict({"template": template[fresh], "family": longest[text[fresh]]})
+    first, n = edge[:-1][keep], np.diff(edge)[keep]
+    node = n.astype(np.uint64)
+    for k in range(DEPTH):
+        node = mix(node * _VARIABLE + np.where(k < n, tokens[np.minimum(first + k, len(tokens) - 1)], np.uint64(k)))
+    return text[keep], number[keep], first, n, node, tokens
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            text, line, template, _ = line_templates(part.column("text"))
-            yield pa.RecordBatch.from_pydict({
-                "row": part.column("row").take(pa.array(text)), "line": pa.array(line.astype(np.int32)), "template": template})
+def _document_hashes(texts: pa.Array) -> np.ndarray:
+    """The least hash of every text's five-word shingles under each of HASHES functions, 32 bits wide: one row per text."""
+    data, offsets = text_buffer(texts)
+    tokens, starts, _ = runs(data, offsets, _TOKEN, _VALUES)
+    first = np.searchsorted(starts, offsets, "left")
+    shingles = tokens.copy()
+    for k in range(1, _SHINGLE):
+        shingles[:-k or None] = mix(shingles[:-k or None] * _VARIABLE) + tokens[k:]
+    found = np.zeros((len(texts), HASHES), np.uint64)
+    # The last shingles of a text reach into the next one and are left out where others exist.
+    last = np.maximum(first[1:] - _SHINGLE + 1, np.minimum(first[:-1] + 1, first[1:]))
+    some = first[:-1] < first[1:]
+    if some.any():
+        cuts = np.stack([first[:-1][some], last[some]], axis=1).ravel()
+        for k, seed in enumerate(_SEEDS):
+            found[some, k] = np.minimum.reduceat(np.append(mix(shingles * seed), np.uint64(2**64 - 1)), cuts)[::2]
+    return (found >> np.uint64(33)).astype(np.int32)
 
 
-def recurring_templates(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """Templates (hashes) that stand in at least ``min_documents`` documents which are not copies of each other."""
-    return (docs.select("text").mapInArrow(_evidence, "template bigint, family bigint")
-            .groupBy("template", "family").agg(F.count("*").alias("n"))
-            .groupBy("template").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-            .where((F.col("different") >= min_documents) & (F.col("different") >= MIN_DIFFERENT * F.col("n"))).select("template"))
+def _node_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of every text, each once."""
+    for batch in batches:
+        for part in slices(batch, "text"):
+            text, *_, node, _ = _lines(part.column("text"))
+            order = np.lexsort((node, text))
+            text, node = text[order], node[order]
+            fresh = np.ones(len(node), bool)
+            fresh[1:] = (text[1:] != text[:-1]) | (node[1:] != node[:-1])
+            yield pa.RecordBatch.from_pydict({"node": node[fresh].view(np.int64)})
+
+
+def _line_rows(filter_bits: np.ndarray):
+    """The lines at nodes that the filter lets through, with their tokens and their document's hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                text, number, first, n, node, tokens = _lines(part.column("text"))
+                bit = node % np.uint64(FILTER_BITS)
+                passed = np.flatnonzero(filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+                text, number, first, n, node = text[passed], number[passed], first[passed], n[passed], node[passed]
+                ends = np.cumsum(n)
+                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + n, n)
+                hashes = _document_hashes(part.column("text"))[text]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(node.view(np.int64)),
+                     pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(tokens[at].view(np.int64))),
+                     pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * HASHES, pa.array(hashes.ravel()))],
+                    names=["row", "line", "node", "tokens", "document"])
+    return run
+
+
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit for every node, however many there are: FILTER_BITS / 8 bytes."""
+    bit = F.col("node").bitwiseAND(FILTER_BITS - 1)
+    words = nodes.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit")).groupBy("at").agg(
+        F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
+    found = np.zeros(FILTER_BITS // 64, np.int64)
+    found[words["at"].to_numpy()] = words["bits"].to_numpy()
+    return found.view(np.uint8)
+
+
+def _are_copies(a: Column | str, b: Column | str) -> Column:
+    same = F.zip_with(a, b, lambda x, y: (x == y).cast("int"))
+    return F.reduce(same, F.lit(0), lambda total, x: total + x) >= SHARED
+
+
+def _recurring(evidence: DataFrame, min_documents: int) -> DataFrame:
+    """The templates of ``evidence`` (template, document) that stand in enough documents of which no two are copies.
+
+    One document after the other is picked, the least that is no copy of those before.
+    """
+    left = evidence.distinct()
+    for _ in range(min_documents - 1):
+        picked = left.groupBy("template").agg(F.min("document").alias("picked"))
+        left = left.join(picked, "template").where(~_are_copies("document", "picked")).drop("picked")
+    return left.select("template").distinct()
+
+
+def recurring_lines(spark: SparkSession, docs: DataFrame, scratch: Scratch, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """The lines (row, line) of ``docs`` (row, text) whose template recurs."""
+    nodes = scratch.write(docs.select("text").mapInArrow(_node_rows, "node bigint").groupBy("node").agg(F.count("*").alias("n"))
+                          .where(F.col("n") >= min_documents).select("node"))
+    lines = scratch.write(docs.select("row", "text").mapInArrow(
+        _line_rows(_node_filter(nodes)), "row bigint, line int, node bigint, tokens array<bigint>, document array<int>").join(nodes, "node", "left_semi"))
+
+    kinds = scratch.write(lines.groupBy("node", "tokens").agg(F.count("*").alias("n")).withColumn("kind", F.xxhash64("node", "tokens")))
+    places = kinds.select("kind", "node", "n", F.posexplode("tokens").alias("place", "token"))
+    rare = places.groupBy("node", "place", "token").agg(F.sum("n").alias("n")).where(F.col("n") < min_documents).drop("n")
+    opened = places.drop("n").join(rare, ["node", "place", "token"], "left_semi").groupBy("kind").agg(F.collect_set("place").alias("open"))
+    fixed = F.transform("tokens", lambda token, place: F.when(~F.array_contains("open", place), token))
+    few = F.size("open") <= F.floor(F.size("tokens") * MAX_OPEN)
+    # Nulls stand for wildcards; a hash of their places tells them apart.
+    template = F.when(few, F.xxhash64("node", fixed, F.array_sort("open"))).otherwise(F.col("kind"))
+    n = F.size("tokens")
+    half = F.floor(n / 2).cast("int")
+    halves = [F.when(n >= LONG, F.xxhash64("node", F.lit(k), F.slice("tokens", start, length)))
+              for k, (start, length) in enumerate(((F.lit(1), half), (half + 1, n - half)))]
+    templates = kinds.join(opened, "kind", "left").select("node", "tokens", F.explode(F.array_compact(F.array(template, *halves))).alias("template"))
+    placed = scratch.write(lines.join(templates, ["node", "tokens"]).select("row", "line", "template", "document"))
+    found = scratch.write(placed.join(_recurring(placed.select("template", "document"), min_documents), "template", "left_semi")
+                          .select("row", "line").distinct())
+    scratch.remove(nodes, lines, kinds, placed)
+    return found
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``docs`` without the lines of recurring templates, plus ``n_lines`` (before) and ``n_dropped``."""
+    scratch = Scratch(spark, "recurring-lines")
     docs = docs.drop("n_lines", "n_dropped")
-    found_at, dropped_at = scratch_path(spark, "recurring-templates"), scratch_path(spark, "recurring-lines")
-    recurring_templates(docs, min_documents).write.parquet(found_at)
     row = F.xxhash64(*(c for c in ("doc_id", "text") if c in docs.columns))
-    lines = docs.select(row.alias("row"), "text").mapInArrow(_places, "row bigint, line int, template bigint")
     # Written first, so that the join knows the size of its small side.
-    (lines.join(spark.read.parquet(found_at), "template", "left_semi")
-     .groupBy(F.col("row").alias("_row")).agg(F.collect_set("line").alias("_dropped")).write.parquet(dropped_at))
+    found = recurring_lines(spark, docs.select(row.alias("row"), F.col("text").cast("string").alias("text")), scratch, min_documents)
+    dropped = scratch.write(found.groupBy("row").agg(F.collect_set("line").alias("dropped")))
+    scratch.remove(found)
     # Hashed on the side of the line numbers, so that texts are dealt out but never sorted, at any size.
-    joined = docs.withColumn("_row", row).join(spark.read.parquet(dropped_at).hint("shuffle_hash"), "_row", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
-    return (joined.withColumn("n_lines", F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)))
-            .withColumn("n_dropped", F.coalesce(F.array_size("_dropped"), F.lit(0)))
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept)).drop("_row", "_dropped"))
+    joined = docs.select(F.struct("*").alias("doc"), row.alias("row")).join(dropped.hint("shuffle_hash"), "row", "left")
+    text = F.split("doc.text", "\n")
+    kept = F.array_join(F.filter(text, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    columns = [F.when(F.col("dropped").isNull(), F.col("doc.text")).otherwise(kept).alias("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]
+    return joined.select(*columns, F.coalesce(F.array_size(text), F.lit(0)).alias("n_lines"), F.coalesce(F.array_size("dropped"), F.lit(0)).alias("n_dropped"))
