@@ -180,13 +180,17 @@ def _route(graph, norm: float, lengths: np.ndarray, blocks: np.ndarray, reach: f
                 again = blocks[chosen]
                 block = np.arange(again.sum()) - np.repeat(np.cumsum(again) - again, again)
                 part = part.take(pa.array(np.repeat(rows, again)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(chosen, again).astype(np.int32)), pa.array(block.astype(np.int32)), *part.columns],
-                                                 names=["list", "block", *part.schema.names])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(chosen, again).astype(np.int32)), pa.array(block.astype(np.int32)), pa.array(np.repeat(columns == 0, again)), *part.columns],
+                    names=["list", "block", "is_nearest", *part.schema.names])
     return run
 
 
 def _score(k: int):
-    """Sorted by list block, its vectors come before its queries: hold the former and stream the latter."""
+    """The ``k`` best vectors of a list block for each of its queries, if they reach the query's ``floor``.
+
+    Sorted by list block, its vectors come before its queries: hold the former and stream the latter.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, held, ids, vectors = None, [], None, None
         for batch in batches:
@@ -209,7 +213,8 @@ def _score(k: int):
                     queries = matrix(some.column("embedding"))
                     scores = queries @ vectors.T
                     least = np.partition(scores, -min(k, len(ids)), 1)[:, -min(k, len(ids))]
-                    rows, columns = np.nonzero(scores >= (least - 1e-9 * np.abs(least))[:, None])
+                    least = np.maximum(least, some.column("floor").to_numpy())
+                    rows, columns = np.nonzero(scores >= np.where(np.isinf(least), least, least - 1e-9 * np.abs(least))[:, None])
                     exact = (queries[rows] * vectors[columns]).sum(1)  # equal vectors get equal scores wherever they stand
                     keys = some.select(["h1", "h2"]).take(pa.array(rows))
                     yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(ids[columns]), pa.array(exact)], names=["h1", "h2", "vec_id", "score"])
@@ -252,17 +257,31 @@ def search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int =
         lengths[row["list"]] = row["count"]
     blocks = -(-lengths // (4 * LIST_SIZE))
     n_blocks = F.element_at(F.lit(blocks.tolist()), F.col("list") + 1) if blocks.max() > 1 else F.lit(1)
+    none = F.lit(float("-inf"))
     held = lists.select("list", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int").alias("block"), F.lit(False).alias("is_query"), "vec_id",
-                        F.lit(0).cast("bigint").alias("h1"), F.lit(0).cast("bigint").alias("h2"), "embedding")
+                        F.lit(0).cast("bigint").alias("h1"), F.lit(0).cast("bigint").alias("h2"), none.alias("floor"), "embedding")
     reach, n_lists = _reach(spark, graph, norm, stored, lists, asked, k)
-    routed = asked.dropDuplicates(["h1", "h2"]).select("h1", "h2", "embedding").mapInArrow(
-        _route(graph, norm, lengths, blocks, reach, n_lists, k), f"list int, block int, {_fields(asked, 'h1', 'h2', 'embedding')}")
-    sent = routed.select("list", "block", F.lit(True).alias("is_query"), F.lit(0).cast("bigint").alias("vec_id"), "h1", "h2", "embedding")
-    by_block = held.unionByName(sent).repartition("list", "block").sortWithinPartitions("list", "block", "is_query")
-    scored = by_block.mapInArrow(_score(k + 1), "h1 long, h2 long, vec_id long, score double")
+    path = scratch_path(spark, "routed-queries")
+    asked.dropDuplicates(["h1", "h2"]).select("h1", "h2", "embedding").mapInArrow(
+        _route(graph, norm, lengths, blocks, reach, n_lists, k), f"list int, block int, is_nearest boolean, {_fields(asked, 'h1', 'h2', 'embedding')}").write.parquet(path)
+    routed = spark.read.parquet(path)
+
+    def scored(sent: DataFrame) -> DataFrame:
+        sent = sent.select("list", "block", F.lit(True).alias("is_query"), F.lit(0).cast("bigint").alias("vec_id"), "h1", "h2", "floor", "embedding")
+        by_block = held.unionByName(sent).repartition("list", "block").sortWithinPartitions("list", "block", "is_query")
+        return by_block.mapInArrow(_score(k + 1), "h1 long, h2 long, vec_id long, score double")
 
+    # The nearest list gives a floor that what other lists return must reach, so that their number adds few rows.
     best = Window.partitionBy("h1", "h2").orderBy(F.desc("score"), "vec_id")
-    nearest = scored.groupBy("h1", "h2", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
+    path = scratch_path(spark, "nearest-list-scores")
+    scored(routed.where("is_nearest").withColumn("floor", none)).groupBy("h1", "h2", "vec_id").agg(F.max("score").alias("score")).withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= k + 1).write.parquet(path)
+    first = spark.read.parquet(path)
+    floors = first.where(F.col("rank") == k + 1).select("h1", "h2", F.col("score").alias("floor"))
+    others = scored(routed.where("not is_nearest").join(floors, ["h1", "h2"], "left").withColumn("floor", F.coalesce("floor", none)))
+
+    nearest = first.drop("rank").unionByName(others).groupBy("h1", "h2", "vec_id").agg(F.max("score").alias("score")).withColumn(
+        "rank", F.row_number().over(best)).where(F.col("rank") <= k + 1)
     pairs = asked.select(F.col("vec_id").alias("query_id"), "h1", "h2").join(nearest, ["h1", "h2"]).where("query_id <> vec_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(order))
