@@ -1,10 +1,12 @@
 """Personal data and the terms that give it away, by Spark expressions only.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers. Each value
-is then a protected entity, and the corpus tells how strongly the words next to it
-reveal it: the pointwise mutual information of word and entity, as a share of
-the entity's own information. A word above the first threshold is generalised
-(kind ``term``), one above the second is removed (kind ``name``).
+is a protected entity, and so is every group of them: those of one kind, and the
+addresses at one mail domain, so that values which occur only once count too. The corpus
+tells how strongly a word anywhere in the same text reveals an entity: the
+pointwise mutual information of word and entity, as a share of the entity's own
+information. A word above the first threshold is generalised (kind ``term``), one
+above the second is removed (kind ``name``), wherever it stands in any text.
 
 Defined results for odd input: null and empty texts have no spans; repeated texts
 are one piece of evidence; rows keep their number. Other columns are ignored.
@@ -28,17 +30,16 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term", "name"]
 REPLACEMENTS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[PHONE]", "term": "[TERM]", "name": ""}
 
-#: Characters on either side of an entity whose words may disclose it.
-CONTEXT = 80
-#: Different texts in which a word must stand next to an entity to count as evidence.
+#: Different texts in which a word must stand with an entity to be judged.
 MIN_TEXTS = 3
 GENERALISE, REMOVE = 0.7, 0.9
 _TERM = r"\p{L}{3,}+"
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: Column | str) -> Column:
     """Every match of a pattern as (start, stop, value), in code points: what lies between matches gives the places."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     start = F.struct(F.lit(0).alias("upto"), F.array().cast("array<struct<start:int,stop:int,value:string>>").alias("found"))
 
     def add(state: Column, pair: Column) -> Column:
@@ -84,33 +85,46 @@ def _base_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*(of_kind(order, kind, *how) for order, (kind, how) in enumerate(PATTERNS.items()))))
 
 
-def _neighbours(spans: DataFrame) -> DataFrame:
-    """Words next to each base span, up to the next span: (text_key, entity, term, start, stop)."""
-    each = spans.select("text_key", "text", "spans", F.posexplode("spans").alias("i", "span"))
-    before = F.greatest(F.col("span.start") - CONTEXT, F.coalesce(F.get("spans", F.col("i") - 1).getField("stop"), F.lit(0)), F.lit(0))
-    after = F.least(F.col("span.stop") + CONTEXT, F.coalesce(F.get("spans", F.col("i") + 1).getField("start"), F.length("text")))
-    sides = F.array(F.struct(before.alias("a"), F.col("span.start").alias("b")), F.struct(F.col("span.stop").alias("a"), after.alias("b")))
-    entity = F.xxhash64("span.kind", F.lower("span.value"))
-    return (each.select("text_key", "text", entity.alias("entity"), F.explode(sides).alias("side")).where("side.b > side.a")
-            .select("text_key", "entity", F.col("side.a").alias("a"), F.expr("substring(text, side.a + 1, side.b - side.a)").alias("near"))
-            .select("text_key", "entity", "a", F.explode(matches(F.col("near"), _TERM)).alias("m"))
-            .select("text_key", "entity", F.lower("m.value").alias("term"), (F.col("a") + F.col("m.start")).alias("start"), (F.col("a") + F.col("m.stop")).alias("stop")))
+def _entities(spans: Column) -> Column:
+    """Hashes of the values, the kinds and the mail domains among base spans."""
+    of_span = F.transform(spans, lambda s: F.array(
+        F.xxhash64(s.kind), F.xxhash64(s.kind, F.lower(s.value)),
+        F.when(s.kind == KINDS.index("email"), F.xxhash64(F.lower(F.substring_index(s.value, "@", -1))))))
+    return F.array_distinct(F.array_compact(F.flatten(of_span)))
 
 
-def disclosing_terms(texts: DataFrame, near: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
-    """Pairs (entity, term, kind) whose disclosure, from 0 or less to 1, exceeds a threshold.
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
-    ``texts`` (text_key, text) is the corpus, each text once; ``near`` holds the words next to entities.
+
+def company(found: DataFrame) -> DataFrame:
+    """The words that stand in a text with an entity, outside all base spans: (entity, term, text_key), each once.
+
+    ``found`` has (text_key, text, spans), each text once.
+    """
+    outside = redact(F.col("text"), F.transform("spans", lambda s: F.struct(s.start.alias("start"), F.lit(len(KINDS)).alias("kind"), s.stop.alias("stop"))))
+    words = found.select("text_key", _entities(F.col("spans")).alias("entities"), _words(outside).alias("words"))
+    return words.select("text_key", "words", F.explode("entities").alias("entity")).select("text_key", "entity", F.explode("words").alias("term"))
+
+
+def disclosing_terms(spark: SparkSession, texts: DataFrame, found: DataFrame, generalise: float = GENERALISE, remove: float = REMOVE) -> DataFrame:
+    """The words (term, kind) whose disclosure of some entity, from 0 or less to 1, exceeds a threshold.
+
+    ``texts`` (text_key, text) is the corpus, ``found`` (text_key, text, spans) its texts with entities, each text
+    once. So many words are judged that some stand with an entity by chance: a word's evidence in nats must exceed
+    what it takes to pick it from all judged pairs.
     """
-    seen = near.select("entity", "term", "text_key").distinct()
-    together = seen.groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS)
-    entities = near.select("entity", "text_key").distinct().groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_TEXTS)
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    terms = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    total = texts.count()
-    share = 1 + F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))) / F.log(F.lit(float(max(total, 1)) + 1) / F.col("n_entity"))
-    return (together.join(entities, "entity").join(terms, "term").withColumn("disclosure", share).where(F.col("disclosure") >= generalise)
-            .select("entity", "term", F.when(F.col("disclosure") >= remove, KINDS.index("name")).otherwise(KINDS.index("term")).alias("kind")))
+    path = scratch_path(spark, "terms-with-entities")
+    company(found).groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS).write.parquet(path)
+    together = spark.read.parquet(path)
+    entities = found.select(F.explode(_entities(F.col("spans"))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    terms = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    total, judged = float(max(texts.count(), 1)), float(max(together.count(), 1))
+    known = F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
+    own = F.log((total + 1) / F.col("n_entity"))
+    return (together.join(entities, "entity").join(terms, "term").withColumn("disclosure", 1 + known / own)
+            .where((F.col("disclosure") >= generalise) & (F.col("n_both") * (known + own) > F.log(F.lit(judged))))
+            .groupBy("term").agg(F.when(F.max("disclosure") >= remove, KINDS.index("name")).otherwise(KINDS.index("term")).alias("kind")))
 
 
 def _each_text_once(spark: SparkSession, keyed: DataFrame, keys: DataFrame) -> DataFrame:
@@ -129,28 +143,37 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     arrays of (start, kind, stop) with kind counting in ``KINDS``. ``text_key`` is a hash of
     the text, by which the spans can be joined to it.
     """
-    base_at, near_at = scratch_path(spark, "personal-data"), scratch_path(spark, "personal-data-context")
+    base_at, told_at = scratch_path(spark, "personal-data"), scratch_path(spark, "disclosing-terms")
     keyed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     keyed.select("doc_id", "text_key", _base_spans(F.col("text")).alias("spans"), F.when(F.col("text").rlike("[@0-9]"), F.col("text")).alias("text")) \
         .withColumn("text", F.when(F.size("spans") > 0, F.col("text"))).write.parquet(base_at)
     base = spark.read.parquet(base_at)
-    _neighbours(base.where("text is not null")).write.parquet(near_at)
-    near = spark.read.parquet(near_at)
-    told = disclosing_terms(_each_text_once(spark, keyed.select("text_key", "text"), base.select("text_key")), near)
-    more = (near.distinct().join(told, ["entity", "term"]).groupBy("text_key", "start", "stop").agg(F.max("kind").alias("kind"))
-            .groupBy("text_key").agg(F.collect_list(F.struct("start", "kind", "stop")).alias("more")))
+    once = _each_text_once(spark, keyed.select("text_key", "text"), base.select("text_key"))
+    # Written, so that the joins below know how small it is.
+    disclosing_terms(spark, once, base.where("text is not null").dropDuplicates(["text_key"]).select("text_key", "text", "spans")).write.parquet(told_at)
+    told = spark.read.parquet(told_at)
+
+    hits_at = scratch_path(spark, "texts-with-disclosing-terms")
+    (once.select("text_key", F.explode(_words(F.col("text"))).alias("term")).join(told, "term")
+     .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")).write.parquet(hits_at))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(r")(?!\p{L})"))
+    places = once.join(spark.read.parquet(hits_at), "text_key").withColumn("found", matches(F.col("text"), pattern))
     plain = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop")))
+    more = places.select("text_key", F.transform("found", lambda m: F.struct(
+        m.start.alias("start"), F.try_element_at("kinds", F.lower(m.value)).alias("kind"), m.stop.alias("stop"))).alias("more"))
+    # Words inside a pattern's match are covered by it.
+    apart = F.filter("more", lambda m: m.kind.isNotNull() & ~F.exists("base", lambda b: (m.start < b.stop) & (b.start < m.stop)))
     return (base.select("doc_id", "text_key", plain.alias("base")).join(more, "text_key", "left")
-            .select("doc_id", "text_key", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", "more"))).alias("spans")))
+            .select("doc_id", "text_key", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", apart))).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by the general word for its kind, or by nothing."""
+    """The text with every span replaced by the general word for its kind, by nothing, or by a space if it has no known kind."""
     words = F.array(*(F.lit(REPLACEMENTS[k]) for k in KINDS))
 
     def add(state: Column, s: Column) -> Column:
         kept = F.substr(text, state.upto + 1, F.greatest(s.start - state.upto, F.lit(0)))
-        word = F.when(s.start >= state.upto, F.get(words, s.kind)).otherwise("")
+        word = F.when(s.start >= state.upto, F.coalesce(F.get(words, s.kind), F.lit(" "))).otherwise("")
         return F.struct(F.greatest(state.upto, s.stop).alias("upto"), F.concat(state.done, F.array(kept, word)).alias("done"))
 
     start = F.struct(F.lit(0).alias("upto"), F.array().cast("array<string>").alias("done"))

@@ -1,7 +1,9 @@
 """Personal-data spans against Python's re, and disclosing terms on a small corpus."""
 
+import math
 import random
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -63,3 +65,41 @@ def test_copies_of_a_text_are_one_piece_of_evidence(spark):
     for r in find_personal_data(spark, docs).collect():
         named = {texts[r.doc_id][s.start:s.stop]: KINDS[s.kind] for s in r.spans}
         assert named == ({"zorblax": "name", "zor@example.com": "email"} if "zorblax" in texts[r.doc_id] else {})
+
+
+def test_disclosing_terms_equal_plain_counts(spark):
+    """Made-up texts whose words go with a kind, a mail domain or one address, far away from it or without it."""
+    r, texts = random.Random(8), []
+    for k in range(400):
+        text = words(k, 25, 200)
+        if k % 8 == 0:
+            text = ["Invoice", *text, f"u{k}@{'acme' if k % 16 else 'other'}.example", *(["plant"] if k % 16 else [])]
+        elif k % 8 == 1:
+            text = [*text, "+49 30 1234567" if k % 16 == 1 else "10.0.0.%d" % (k % 200), "call"]
+        elif k % 40 == 2:
+            text = [*text, "INVOICE"]
+        texts.append(" ".join(text))
+    texts += texts[:60] + [r"a.b@c.example " * 3]
+    once = list(dict.fromkeys(texts))
+    terms = [set(re.findall(r"[^\W\d_]{3,}", t.lower())) for t in once]
+    n_term, n_entity, n_both = Counter(w for ws in terms for w in ws), Counter(), Counter()
+    for text in once:
+        spans, entities, outside = expected(text), set(), text
+        for start, kind, stop in reversed(spans):
+            entities |= {kind, (kind, text[start:stop].lower())} | ({text[start:stop].lower().split("@")[1]} if kind == 0 else set())
+            outside = outside[:start] + " " + outside[stop:]
+        n_entity.update(entities)
+        n_both.update((e, w) for e in entities for w in set(re.findall(r"[^\W\d_]{3,}", outside.lower())))
+    n_both = {pair: n for pair, n in n_both.items() if n >= 3}
+    told = {}
+    for (e, w), n in n_both.items():
+        known, own = math.log(n / n_term[w]), math.log((len(once) + 1) / n_entity[e])
+        if 1 + known / own >= 0.7 and n * (known + own) > math.log(len(n_both)):
+            told[w] = max(told.get(w, 0), 1 + known / own)
+    assert {"invoice", "plant", "call"} <= set(told) and len(told) < 10
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in find_personal_data(spark, docs).collect():
+        text, base = texts[row.doc_id], expected(texts[row.doc_id])
+        more = [(m.start(), KINDS.index("name" if told[m[0].lower()] >= 0.9 else "term"), m.end()) for m in re.finditer(r"[^\W\d_]+", text)
+                if m[0].lower() in told and not any(a < m.end() and m.start() < b for a, _, b in base)]
+        assert [tuple(s) for s in row.spans] == sorted(base + more), text
