@@ -36,10 +36,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; those without an id can't be told apart and go together."""
     found = phrase_index.find_contamination(spark, docs, table(spark, folder, "benchmark"))
-    hit = found.where("n_hit > 0").select(F.coalesce("doc_id", F.lit(-1)).alias("_hit")).distinct()
-    return docs.join(hit, F.coalesce("doc_id", F.lit(-1)) == F.col("_hit"), "left_anti").select(docs.columns)
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit_id")).distinct()
+    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["hit_id"]), "left_anti").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
