@@ -27,6 +27,10 @@ def _late(spark: SparkSession, folder: str) -> DataFrame:
     return read_flat(spark, folder, "flat_sales_late")
 
 
+def _days(flat: DataFrame) -> DataFrame:
+    return flat.select(date_key(F.col("sale_date")).alias("date_id"))
+
+
 def _flat_columns(spark: SparkSession, folder: str) -> list[dict]:
     return declared_columns(read_table(spark, folder, "column_specs"))
 
@@ -38,9 +42,10 @@ def ingest_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest_csv(spark: SparkSession, folder: str, store: TableStore) -> DataFrame:
-    """Write the quarantined files, then the accepted rows (files absent from the written quarantine)."""
+    """Parse the lines once, then write the quarantined files and the accepted rows (files absent from the quarantine)."""
     columns = _flat_columns(spark, folder)
-    records = csv_lines.parsed_records(read_table(spark, folder, "flat_csv_lines"), columns)
+    store.write("csv_records", csv_lines.parsed_records(read_table(spark, folder, "flat_csv_lines"), columns).drop("_texts"))
+    records = store.read("csv_records")
     store.write("csv_quarantine", csv_lines.file_quarantine(records))
     store.write("flat_sales", csv_lines.accepted_rows(records, store.read("csv_quarantine"), columns))
     return store.read("flat_sales")
@@ -123,8 +128,9 @@ def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_append_idempotent(spark: SparkSession, folder: str) -> DataFrame:
     """Write the first batch's fact rows, append what the later batch adds, and return the written fact."""
-    first, late = incremental.batch_facts(_base(spark, folder), _late(spark, folder))
-    return warehouse.append_batches(TableStore(spark, scratch_path(spark, "fact")), first, late)
+    flats = _base(spark, folder), _late(spark, folder)
+    batches = zip(incremental.batch_facts(*flats), map(_days, flats), strict=True)
+    return warehouse.append_batches(TableStore(spark, scratch_path(spark, "fact")), *batches)
 
 
 def fact_sales_by_day_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,9 +138,9 @@ def fact_sales_by_day_partitioned(spark: SparkSession, folder: str) -> DataFrame
     store = TableStore(spark, scratch_path(spark, "fact"))
     base, late = _base(spark, folder), _late(spark, folder)
     first, second = incremental.batch_facts(base, late)
-    daily_fact.load_days(store, first, base.select(date_key(F.col("sale_date")).alias("date_id")))
+    daily_fact.load_days(store, first, _days(base))
     store.write("days_before", daily_fact.day_counts(store))
-    daily_fact.load_days(store, second, late.select(date_key(F.col("sale_date")).alias("date_id")))
+    daily_fact.load_days(store, second, _days(late))
     before = store.read("days_before").select(F.col("date_id").alias("_day"), F.col("n_rows").alias("rows_before"))
     return daily_fact.day_counts(store).join(before, F.col("date_id").eqNullSafe(F.col("_day")), "left").select(
         "date_id", F.coalesce("rows_before", F.lit(0)).alias("rows_before"), F.col("n_rows").alias("rows_after"), F.col("revenue").alias("revenue_after"))
@@ -364,24 +370,30 @@ def dq_keep_first_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.dq_keep_first_conflicts(_base(spark, folder))
 
 
-def dq_checks(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The violation rows of every data-quality rule, by rule name."""
+def dq_checks(spark: SparkSession, folder: str, store: TableStore | None = None) -> dict[str, DataFrame]:
+    """The violation rows of every data-quality rule, by rule name; ``store`` keeps the parsed CSV lines."""
+    store = store or TableStore(spark, scratch_path(spark, "quality"))
+    columns = _flat_columns(spark, folder)
+    numeric = [c["column_name"] for c in columns if c["data_type"].strip().lower().startswith("numeric")]
+    store.write("csv_records", csv_lines.parsed_records(read_table(spark, folder, "flat_csv_lines"), columns).select(
+        "file_name", "line_number", "n_fields", "bad", "_texts", *numeric))
+    records = store.read("csv_records")
     return {
         "primary_key": dq_primary_key(spark, folder),
         "unique": dq_unique(spark, folder),
         "not_null": dq_not_null(spark, folder),
         "foreign_key": dq_foreign_key(spark, folder),
         "length": dq_length(spark, folder),
-        "decimal": dq_decimal(spark, folder),
+        "decimal": csv_lines.decimal_misfits(records, columns),
         "dropped_from_fact": fact_reconciliation(spark, folder),
-        "rejected_files": csv_file_quarantine(spark, folder),
+        "rejected_files": csv_lines.file_quarantine(records),
     }
 
 
 def dq_report(spark: SparkSession, folder: str, blocking: tuple[str, ...] = ()) -> DataFrame:
     """Write every rule's violation rows as tables, fail when a ``blocking`` rule has any, return the counts."""
     store = TableStore(spark, scratch_path(spark, "quality"))
-    return quality.gate(store, dq_checks(spark, folder), blocking)
+    return quality.gate(store, dq_checks(spark, folder, store), blocking)
 
 
 # Approximate statistics

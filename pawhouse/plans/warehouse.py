@@ -180,10 +180,10 @@ def next_sale_id(store: TableStore) -> int:
     return 1
 
 
-def append_batches(store: TableStore, *contents: DataFrame) -> DataFrame:
-    """Append batches of fact content one after the other and return the fact as written."""
-    for content in contents:
-        append_content(store, content, content)
+def append_batches(store: TableStore, *batches: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Append batches (fact content, its days) one after the other and return the fact as written."""
+    for content, days in batches:
+        append_content(store, content, days)
     return read_fact(store)
 
 

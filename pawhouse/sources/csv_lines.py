@@ -116,12 +116,17 @@ def load_flat_csv(lines: DataFrame, columns: list[dict]) -> tuple[DataFrame, Dat
 
 
 def dq_decimal(lines: DataFrame, columns: list[dict]) -> DataFrame:
+    """The misfits of ``decimal_misfits`` in raw lines."""
+    return decimal_misfits(parsed_records(lines, columns), columns)
+
+
+def decimal_misfits(records: DataFrame, columns: list[dict]) -> DataFrame:
     """file_name, line_number, column_name, value of numeric fields that do not fit numeric(p,s).
 
     Only records with the declared number of fields are checked. Extra
     fractional digits are rounded half-up and are no violation on their own.
     """
-    records = parsed_records(lines, columns).filter(F.col("n_fields") == len(columns))
+    records = records.filter(F.col("n_fields") == len(columns))
     numeric = [(i, c) for i, c in enumerate(columns) if c["data_type"].strip().lower().startswith("numeric")]
     checks = F.array(*[
         F.when(F.get("_texts", i).isNotNull() & (F.get("_texts", i) != "") & F.col(c["column_name"]).isNull(),
