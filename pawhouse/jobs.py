@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawhouse.functions.calendar import date_key
-from pawhouse.plans import approx, customers, daily_fact, deliveries, dims, fact, incremental, marts, quality, reports, warehouse
+from pawhouse.plans import approx, customers, daily_fact, deliveries, dims, fact, figures, incremental, marts, quality, recovery, reports, warehouse
 from pawhouse.session import scratch_path
 from pawhouse.sinks.store import TableStore
 from pawhouse.sources import csv_lines
@@ -333,6 +333,28 @@ def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     return customers.products_bought_together(_base(spark, folder).unionByName(_late(spark, folder)))
 
 
+def _fact_of_both(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.fact_append_idempotent(_base(spark, folder), _late(spark, folder))
+
+
+def like_for_like_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return figures.like_for_like_sales(_fact_of_both(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return figures.customer_rfm_scores(_fact_of_both(spark, folder))
+
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts after the first batch, then after the later one: every figure that changed, with old and new value."""
+    root = scratch_path(spark, "warehouse")
+    return figures.refresh_marts(TableStore(spark, root), TableStore(spark, f"{root}/marts"), _base(spark, folder), _late(spark, folder))
+
+
+def recover_dropped_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return recovery.recover_dropped_sales(TableStore(spark, scratch_path(spark, "warehouse")), _base(spark, folder))
+
+
 def mart_time_sales_after_late(spark: SparkSession, folder: str) -> DataFrame:
     base, late = _base(spark, folder), _late(spark, folder)
     merged = incremental.fact_append_idempotent(base, late)
