@@ -119,7 +119,7 @@ def encode(docs: DataFrame, ranks: bytes, chunk: int = CHUNK, overlap: int = OVE
 
 
 def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
-    """Add ``decoded``, the bytes that each row's ``ids`` stand for."""
+    """Add ``decoded``, the bytes that each row's ``ids`` stand for, in place of a column of that name."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, by_id = codec(ranks)
         for batch in batches:
@@ -129,5 +129,6 @@ def decode(tokens: DataFrame, ranks: bytes) -> DataFrame:
                 decoded = [b"".join(map(by_id.__getitem__, x.values.to_pylist())) if x.is_valid else b"" for x in ids]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], names=[*part.schema.names, "decoded"])
 
+    tokens = tokens.drop("decoded")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(run, f"{fields}, decoded binary")

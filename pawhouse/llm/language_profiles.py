@@ -8,7 +8,8 @@ distance where it is missing.
 
 Defined results for odd input: a null text and one without a letter are ``und``
 with score 0; equal distances go to the language first in name order; with no
-labelled text to learn from, every text is ``und``. Other columns pass through.
+labelled text to learn from, every text is ``und``. Other columns pass through, but for
+``lang_pred`` and ``score``, which are replaced.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def learn_profiles(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 grams, counts = ngram_counts(text)
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(grams), "gram": grams, "n": counts})
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "n": counts})
 
     ranked = (sample.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")))

@@ -3,8 +3,9 @@
 A line's node in the tree is its token count and its leading tokens; tokens
 with a digit are variable from the start. Spark counts, at each node that several
 documents reach, in how many documents each token stands at each place. A token that
-few have there is the value of a variable field and becomes a wildcard, if
-no more than a third of the line does. "Written by Anna Meyer for the sports
+few have there is the value of a variable field and becomes a wildcard, if the line
+has few of them. Such lines are equal in one of several blocks at least, so only lines
+that share a block with others are looked at. "Written by Anna Meyer for the sports
 desk" thus shares a template with the same line about others. Long lines also
 share one if they differ in one half only, so that a change to a well-known line hides nothing.
 
@@ -33,11 +34,11 @@ from pawhouse.llm.words import mix, runs, slices, text_buffer
 DEPTH = 2
 #: Documents with a template that makes it recur, none a copy of another; tokens in fewer documents are field values.
 MIN_DOCUMENTS = 3
-#: At most this share of a template's tokens are wildcards.
-MAX_OPEN = 1 / 3
+#: At most this many of a template's tokens are wildcards, and at most a third.
+MAX_FIELDS = 4
 #: Hashes that tell copies, and how many of them copies share at least.
 HASHES, SHARED = 16, 6
-#: Bits of the filter of nodes that every task holds; if full, it lets more lines through, which a join then removes.
+#: Bits of the filter of blocks that every task holds; if full, it lets more lines through, which a join then removes.
 FILTER_BITS = 1 << 24
 #: Lines of this many tokens also belong to the two templates that leave one half of them open.
 LONG = 12
@@ -51,7 +52,11 @@ _SEEDS = mix(np.arange(101, 101 + HASHES, dtype=np.uint64)) | np.uint64(1)
 
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """All lines with tokens of a text column: (text, number in it, first token, token count, node), and all tokens."""
+    """All lines with tokens of a text column: (text, number in it, first token, token count, node, blocks), and all tokens.
+
+    ``blocks`` has a column for each block that a line may have, 0 where it has fewer. There is one more of them than
+    the line may have wildcards, so one at least has none.
+    """
     data, offsets = text_buffer(texts)
     tokens, starts, stops = runs(data, offsets, _TOKEN, _VALUES)
     digits = np.concatenate([[0], np.cumsum((data >= 0x30) & (data <= 0x39))])
@@ -66,7 +71,15 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
     node = n.astype(np.uint64)
     for k in range(DEPTH):
         node = mix(node * _VARIABLE + np.where(k < n, tokens[np.minimum(first + k, len(tokens) - 1)], np.uint64(k)))
-    return text[keep], number[keep], first, n, node, tokens
+    # Sums of tokens mixed with their place tell any stretch of a line apart in two lookups.
+    place = np.arange(len(tokens)) - edge[np.searchsorted(edge, np.arange(len(tokens)), "right") - 1]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens + place.astype(np.uint64) * _VARIABLE), dtype=np.uint64)])
+    parts = np.minimum(n // 3, MAX_FIELDS) + 1
+    blocks = np.zeros((len(n), MAX_FIELDS + 1), np.uint64)
+    for k in range(MAX_FIELDS + 1):
+        a, b = first + n * np.minimum(k, parts) // parts, first + n * np.minimum(k + 1, parts) // parts
+        blocks[:, k] = np.where(k < parts, mix(node * _VARIABLE + sums[b] - sums[a] + np.uint64(k)) | np.uint64(1), np.uint64(0))
+    return text[keep], number[keep], first, n, node, blocks, tokens
 
 
 def _document_hashes(texts: pa.Array) -> np.ndarray:
@@ -88,42 +101,45 @@ def _document_hashes(texts: pa.Array) -> np.ndarray:
     return (found >> np.uint64(33)).astype(np.int32)
 
 
-def _node_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes of every text, each once."""
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of every text's lines, each once."""
     for batch in batches:
         for part in slices(batch, "text"):
-            text, *_, node, _ = _lines(part.column("text"))
-            order = np.lexsort((node, text))
-            text, node = text[order], node[order]
-            fresh = np.ones(len(node), bool)
-            fresh[1:] = (text[1:] != text[:-1]) | (node[1:] != node[:-1])
-            yield pa.RecordBatch.from_pydict({"node": node[fresh].view(np.int64)})
+            text, *_, blocks, _ = _lines(part.column("text"))
+            text, blocks = np.repeat(text, blocks.shape[1])[blocks.ravel() > 0], blocks[blocks > 0]
+            order = np.lexsort((blocks, text))
+            text, blocks = text[order], blocks[order]
+            fresh = np.ones(len(blocks), bool)
+            fresh[1:] = (text[1:] != text[:-1]) | (blocks[1:] != blocks[:-1])
+            yield pa.RecordBatch.from_pydict({"block": blocks[fresh].view(np.int64)})
 
 
 def _line_rows(filter_bits: np.ndarray):
-    """The lines at nodes that the filter lets through, with their tokens and their document's hashes."""
+    """The lines with a block that the filter lets through, with their tokens and their document's hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                text, number, first, n, node, tokens = _lines(part.column("text"))
-                bit = node % np.uint64(FILTER_BITS)
-                passed = np.flatnonzero(filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
-                text, number, first, n, node = text[passed], number[passed], first[passed], n[passed], node[passed]
+                text, number, first, n, node, blocks, tokens = _lines(part.column("text"))
+                bit = blocks % np.uint64(FILTER_BITS)
+                found = filter_bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+                passed = np.flatnonzero((found.astype(bool) & (blocks > 0)).any(axis=1))
+                text, number, first, n, node, blocks = (x[passed] for x in (text, number, first, n, node, blocks))
                 ends = np.cumsum(n)
                 at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + n, n)
                 hashes = _document_hashes(part.column("text"))[text]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row").take(pa.array(text)), pa.array(number.astype(np.int32)), pa.array(node.view(np.int64)),
+                     pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * blocks.shape[1], pa.array(blocks.ravel().view(np.int64))),
                      pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(tokens[at].view(np.int64))),
                      pa.ListArray.from_arrays(np.arange(len(text) + 1, dtype=np.int32) * HASHES, pa.array(hashes.ravel()))],
-                    names=["row", "line", "node", "tokens", "document"])
+                    names=["row", "line", "node", "blocks", "tokens", "document"])
     return run
 
 
-def _node_filter(nodes: DataFrame) -> np.ndarray:
-    """A bit for every node, however many there are: FILTER_BITS / 8 bytes."""
-    bit = F.col("node").bitwiseAND(FILTER_BITS - 1)
-    words = nodes.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit")).groupBy("at").agg(
+def _block_filter(blocks: DataFrame) -> np.ndarray:
+    """A bit for every block, however many there are: FILTER_BITS / 8 bytes."""
+    bit = F.col("block").bitwiseAND(FILTER_BITS - 1)
+    words = blocks.select(F.shiftright(bit, 6).alias("at"), (bit % 64).cast("int").alias("bit")).groupBy("at").agg(
         F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     found = np.zeros(FILTER_BITS // 64, np.int64)
     found[words["at"].to_numpy()] = words["bits"].to_numpy()
@@ -149,17 +165,19 @@ def _recurring(evidence: DataFrame, min_documents: int) -> DataFrame:
 
 def recurring_lines(spark: SparkSession, docs: DataFrame, scratch: Scratch, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines (row, line) of ``docs`` (row, text) whose template recurs."""
-    nodes = scratch.write(docs.select("text").mapInArrow(_node_rows, "node bigint").groupBy("node").agg(F.count("*").alias("n"))
-                          .where(F.col("n") >= min_documents).select("node"))
+    shared = scratch.write(docs.select("text").mapInArrow(_block_rows, "block bigint").groupBy("block").agg(F.count("*").alias("n"))
+                           .where(F.col("n") >= min_documents).select("block"))
     lines = scratch.write(docs.select("row", "text").mapInArrow(
-        _line_rows(_node_filter(nodes)), "row bigint, line int, node bigint, tokens array<bigint>, document array<int>").join(nodes, "node", "left_semi"))
+        _line_rows(_block_filter(shared)), "row bigint, line int, node bigint, blocks array<bigint>, tokens array<bigint>, document array<int>"))
 
-    kinds = scratch.write(lines.groupBy("node", "tokens").agg(F.count("*").alias("n")).withColumn("kind", F.xxhash64("node", "tokens")))
+    every = lines.groupBy("node", "tokens").agg(F.count("*").alias("n"), F.first("blocks").alias("blocks")).withColumn("kind", F.xxhash64("node", "tokens"))
+    known = every.select("kind", F.explode("blocks").alias("block")).join(shared, "block", "left_semi").select("kind").distinct()
+    kinds = scratch.write(every.drop("blocks").join(known, "kind", "left_semi"))
     places = kinds.select("kind", "node", "n", F.posexplode("tokens").alias("place", "token"))
     rare = places.groupBy("node", "place", "token").agg(F.sum("n").alias("n")).where(F.col("n") < min_documents).drop("n")
     opened = places.drop("n").join(rare, ["node", "place", "token"], "left_semi").groupBy("kind").agg(F.collect_set("place").alias("open"))
     fixed = F.transform("tokens", lambda token, place: F.when(~F.array_contains("open", place), token))
-    few = F.size("open") <= F.floor(F.size("tokens") * MAX_OPEN)
+    few = F.size("open") <= F.least(F.floor(F.size("tokens") / 3), F.lit(MAX_FIELDS))
     # Nulls stand for wildcards; a hash of their places tells them apart.
     template = F.when(few, F.xxhash64("node", fixed, F.array_sort("open"))).otherwise(F.col("kind"))
     n = F.size("tokens")
@@ -170,7 +188,7 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, scratch: Scratch, min_
     placed = scratch.write(lines.join(templates, ["node", "tokens"]).select("row", "line", "template", "document"))
     found = scratch.write(placed.join(_recurring(placed.select("template", "document"), min_documents), "template", "left_semi")
                           .select("row", "line").distinct())
-    scratch.remove(nodes, lines, kinds, placed)
+    scratch.remove(shared, lines, kinds, placed)
     return found
 
 
