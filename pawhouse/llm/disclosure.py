@@ -143,6 +143,8 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     arrays of (start, kind, stop) with kind counting in ``KINDS``. ``text_key`` is a hash of
     the text, by which the spans can be joined to it.
     """
+    # Shuffle files of each step go when it ends.
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     base_at, told_at = scratch_path(spark, "personal-data"), scratch_path(spark, "disclosing-terms")
     keyed = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
     keyed.select("doc_id", "text_key", _base_spans(F.col("text")).alias("spans"), F.when(F.col("text").rlike("[@0-9]"), F.col("text")).alias("text")) \
@@ -157,7 +159,8 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     (once.select("text_key", F.explode(_words(F.col("text"))).alias("term")).join(told, "term")
      .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")).write.parquet(hits_at))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(r")(?!\p{L})"))
-    places = once.join(spark.read.parquet(hits_at), "text_key").withColumn("found", matches(F.col("text"), pattern))
+    # Hashed on the side of the terms, so that texts are dealt out but never sorted, at any size.
+    places = once.join(spark.read.parquet(hits_at).hint("shuffle_hash"), "text_key").withColumn("found", matches(F.col("text"), pattern))
     plain = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop")))
     more = places.select("text_key", F.transform("found", lambda m: F.struct(
         m.start.alias("start"), F.try_element_at("kinds", F.lower(m.value)).alias("kind"), m.stop.alias("stop"))).alias("more"))
