@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from pawhouse.llm.components import connected_components
-from pawhouse.llm.order_minhash import keep_one, labelled_shingles, near_duplicates, similarity
+from pawhouse.llm.order_minhash import _all_pairs, keep_one, labelled_shingles, near_duplicates, similarity
 from pawhouse.llm.scratch import Scratch
 from pawhouse.llm.words import word_hashes
 from tests.llm.helpers import ODD_TEXTS, words
@@ -66,6 +66,24 @@ def test_hundreds_of_edited_copies_are_one_class(spark):
     assert all(classes[k] == k for k in range(1, 201))
 
 
+def test_pairs_among_hundreds_that_share_a_long_passage(spark):
+    # Made-up texts: all share a passage, and every two share most of the rest, so they alone are similar.
+    passage, texts = words(5, 158), []
+    for k in range(250):
+        shared = words(2000 + k, 21)
+        texts += [" ".join(passage + shared + words(5000 + 2 * k + twin, 21)) for twin in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    assert classes == {k: k - k % 2 for k in range(len(texts))}
+
+
+def test_all_pairs_of_a_large_cell(spark):
+    rows = [(1, k, k % 300, 10 + k % 2) for k in range(600)] + [(2, k, 0, 10) for k in range(5)]
+    cells = spark.createDataFrame(rows, "cell long, node long, root long, shingles int")
+    got = sorted(tuple(sorted(r)) for r in _all_pairs(cells, 0.95).collect())
+    assert got == [(a, b) for a, b in combinations(range(600), 2) if (b - a) % 2 == 0 and b - a != 300]
+
+
 def test_odd_rows(spark):
     texts = [*ODD_TEXTS, "to " * 500, "b"]
     rows = [(k, t) for k, t in enumerate(texts)] + [(4, "a"), (None, "b")]
