@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
+from pawhouse.llm import order_minhash
 from pawhouse.llm.components import connected_components
 from pawhouse.llm.order_minhash import _all_pairs, keep_one, labelled_shingles, near_duplicates, similarity
 from pawhouse.llm.scratch import Scratch
@@ -77,6 +78,35 @@ def test_pairs_among_hundreds_that_share_a_long_passage(spark):
     assert classes == {k: k - k % 2 for k in range(len(texts))}
 
 
+def test_large_group_of_copies_leads_to_few_pairs(spark, monkeypatch):
+    # Made-up copies: half are edited too much to be similar to the original; some of those share their edits.
+    r, original, texts = random.Random(4), words(11, 200), []
+    for k in range(560):
+        copy, edits = list(original), 3 if k % 2 else r.randrange(6, 12)
+        for at in r.sample(range(5, 195), edits):
+            copy[at] = r.choice(["", f"edit{k}x{at}", f"edit{k}x{at} more"])
+        texts.append(copy)
+        if k % 14 == 0:
+            texts.append([*copy[:100], "twin", *copy[101:]])
+    # The same halves in another order: alike to each other only.
+    texts += [[*original[100:], *original[:100 - k]] for k in range(12)]
+    texts = [" ".join(original), *(" ".join(filter(None, t)) for t in texts)]
+    compared, similar = [], order_minhash._similar
+    monkeypatch.setattr(order_minhash, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+
+    cut = [labelled_shingles(word_hashes(pa.array([t]))[0]) for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in combinations(range(len(texts)), 2):
+        if expected[a] != expected[b] and similarity(cut[a], cut[b]) >= 0.8:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if c == high else c for c in expected]
+    assert classes == dict(enumerate(expected))
+    assert 100 < len(set(expected)) < 300
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_all_pairs_of_a_large_cell(spark):
     rows = [(1, k, k % 300, 10 + k % 2) for k in range(600)] + [(2, k, 0, 10) for k in range(5)]
     cells = spark.createDataFrame(rows, "cell long, node long, root long, shingles int")
