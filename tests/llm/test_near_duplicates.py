@@ -107,6 +107,20 @@ def test_large_group_of_copies_leads_to_few_pairs(spark, monkeypatch):
     assert sum(compared) < 20 * len(texts)
 
 
+def test_groups_of_copies_with_a_common_passage_take_few_passes(spark, monkeypatch):
+    # Made-up copies: the passage brings all groups into the same buckets.
+    passage, texts = words(21, 100), []
+    for group in range(12):
+        base = passage + words(3000 + group, 60)
+        texts += [" ".join([*base[:5 + 12 * k], f"edit{group}x{k}", *base[6 + 12 * k:]]) for k in range(12)]
+    written, write = [], Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda self, frame: written.append(frame) or write(self, frame))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    assert classes == {k: k - k % 12 for k in range(len(texts))}
+    assert len(written) <= 32
+
+
 def test_all_pairs_of_a_large_cell(spark):
     rows = [(1, k, k % 300, 10 + k % 2) for k in range(600)] + [(2, k, 0, 10) for k in range(5)]
     cells = spark.createDataFrame(rows, "cell long, node long, root long, shingles int")
