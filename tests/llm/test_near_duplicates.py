@@ -121,6 +121,41 @@ def test_groups_of_copies_with_a_common_passage_take_few_passes(spark, monkeypat
     assert len(written) <= 32
 
 
+def test_buckets_of_one_class_are_finished_with_one_leader(spark, monkeypatch):
+    # Made-up copies: most are similar to the original, the others keep half of it, so their buckets have several leaders.
+    r, original = random.Random(5), words(31, 200)
+    texts = [original]
+    for k in range(300):
+        copy = list(original)
+        for at in r.sample(range(5, 195), 3 if k % 3 else 9):
+            copy[at] = f"edit{k}x{at}"
+        texts.append(copy)
+    listed, differences = [], order_minhash._differences
+    monkeypatch.setattr(order_minhash, "_differences", lambda led, *rest: listed.extend(led.collect()) or differences(led, *rest))
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    assert all(classes[k] == 0 for k in range(len(texts)) if k % 3 != 1)
+    assert 100 < len(listed) == len({r.node for r in listed})
+
+
+def test_most_texts_without_a_partner_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts: two in a hundred are copies with one edit.
+    texts = [words(k, 60) for k in range(200)]
+    texts += [[*t[:30], "edited", *t[31:]] for t in texts[:2]]
+    planned, write = [], Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda self, frame: planned.append(frame._jdf.queryExecution().optimizedPlan().toString()) or write(self, frame))
+    monkeypatch.setitem(order_minhash.EARLY_FILTER, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+        classes = {r.doc_id: r.class_id for r in near_duplicates(spark, docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert classes == {**{k: k for k in range(200)}, 200: 0, 201: 1}
+    assert any("might_contain" in plan for plan in planned)
+
+
 def test_all_pairs_of_a_large_cell(spark):
     rows = [(1, k, k % 300, 10 + k % 2) for k in range(600)] + [(2, k, 0, 10) for k in range(5)]
     cells = spark.createDataFrame(rows, "cell long, node long, root long, shingles int")
