Personal data: pair words only with values that stand in enough texts

Symptom: op2_disclosure shuffled more than twice the size of its input.
Evidence: every e-mail address, number and mail domain was paired with all words of its text, though most stand in one or two texts and a pair needs three; at 0.51 GB that made 12 million rows, 184 MB, to shuffle.
Fix: count the values first and pair words only with those that stand in three texts or more.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 765 -> 651 s, shuffle 1.25 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.55 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 147 -> 153 MB; at 6 GB of input CPU 4452 -> 4198 s, shuffle 11.82 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 55.05 -> 55.43 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 739 -> 270 MB; with hot keys, at 0.6 GB of input CPU 459 -> 444 s, shuffle 0.40 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 118 -> 109 MB.

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pawhouse.llm.scratch import Scratch
 from pawhouse.session import scratch_path
 
 #: Kind: (what a text must contain to be searched, pattern). The patterns never try a failed run of characters again
@@ -100,10 +101,10 @@ def _words(text: Column) -> Column:
 def company(found: DataFrame) -> DataFrame:
     """The words that stand in a text with an entity, outside all base spans: (entity, term, text_key), each once.
 
-    ``found`` has (text_key, text, spans), each text once.
+    ``found`` has (text_key, text, spans, entities), each text once.
     """
     outside = redact(F.col("text"), F.transform("spans", lambda s: F.struct(s.start.alias("start"), F.lit(len(KINDS)).alias("kind"), s.stop.alias("stop"))))
-    words = found.select("text_key", _entities(F.col("spans")).alias("entities"), _words(outside).alias("words"))
+    words = found.select("text_key", "entities", _words(outside).alias("words"))
     return words.select("text_key", "words", F.explode("entities").alias("entity")).select("text_key", "entity", F.explode("words").alias("term"))
 
 
@@ -115,9 +116,12 @@ def disclosing_terms(spark: SparkSession, texts: DataFrame, found: DataFrame, ge
     what it takes to pick it from all judged pairs.
     """
     path = scratch_path(spark, "terms-with-entities")
-    company(found).groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS).write.parquet(path)
+    # Most values stand in fewer texts; pairing them with words would only make rows to drop.
+    held = found.select("text_key", F.explode(_entities(F.col("spans"))).alias("entity"))
+    entities = Scratch(spark, "entities").write(held.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= MIN_TEXTS))
+    judgeable = held.join(entities, "entity").groupBy("text_key").agg(F.collect_list("entity").alias("entities"))
+    company(found.join(judgeable.hint("shuffle_hash"), "text_key")).groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= MIN_TEXTS).write.parquet(path)
     together = spark.read.parquet(path)
-    entities = found.select(F.explode(_entities(F.col("spans"))).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     terms = texts.select(F.explode(_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
     total, judged = float(max(texts.count(), 1)), float(max(together.count(), 1))
     known = F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from pawhouse.llm import disclosure
 from pawhouse.llm.disclosure import KINDS, find_personal_data, redact
 from tests.llm.helpers import ODD_TEXTS, words
 
@@ -103,3 +104,17 @@ def test_disclosing_terms_equal_plain_counts(spark):
         more = [(m.start(), KINDS.index("name" if told[m[0].lower()] >= 0.9 else "term"), m.end()) for m in re.finditer(r"[^\W\d_]+", text)
                 if m[0].lower() in told and not any(a < m.end() and m.start() < b for a, _, b in base)]
         assert [tuple(s) for s in row.spans] == sorted(base + more), text
+
+
+def test_values_in_few_texts_are_not_paired_with_words(spark, monkeypatch):
+    # Made-up addresses: one stands in three texts, the others in one each; all are at domains of their own.
+    texts = [f"{' '.join(words(k, 8))} write to us at zor@zor.example today" for k in range(3)]
+    texts += [f"{' '.join(words(k, 8))} write to us at u{k}@d{k}.example today" for k in range(10, 20)]
+    texts += [" ".join(words(k, 30)) for k in range(100, 200)]
+    paired, company = [], disclosure.company
+    monkeypatch.setattr(disclosure, "company", lambda found: paired.extend(company(found).collect()) or company(found))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert find_personal_data(spark, docs).count() == len(texts)
+    held = Counter(r.entity for r in paired if r.term == "write")
+    assert sorted(held.values()) == [3, 3, 13]
+    assert {r.entity for r in paired} == set(held)
