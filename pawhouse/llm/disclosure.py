Personal data: leave texts without disclosing terms where they are

Symptom: op2_disclosure moved every text between machines to mark disclosing terms, though most texts hold none.
Evidence: at 0.51 GB that join shuffled 520 MB, for 76,526 texts of 236,076 that hold such a term.
Fix: Spark's runtime join filter drops the other texts before the shuffle, and the places found are written before they are joined to the rows. The filter's settings now stand beside the helper that applies them, for near duplicates too.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 765 -> 651 s, shuffle 1.25 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 5.55 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 147 -> 153 MB; at 6 GB of input CPU 4452 -> 4198 s, shuffle 11.82 -> 7.16 GB, spill 0.00 -> 0.00 GB, read 55.05 -> 55.43 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 739 -> 270 MB; with hot keys, at 0.6 GB of input CPU 459 -> 444 s, shuffle 0.40 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 118 -> 109 MB.

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawhouse.llm.scratch import Scratch
+from pawhouse.llm.scratch import EARLY_FILTER, Scratch, settings
 from pawhouse.session import scratch_path
 
 #: Kind: (what a text must contain to be searched, pattern). The patterns never try a failed run of characters again
@@ -163,11 +163,14 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     (once.select("text_key", F.explode(_words(F.col("text"))).alias("term")).join(told, "term")
      .groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("term", "kind"))).alias("kinds")).write.parquet(hits_at))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(F.map_keys("kinds"), "|"), F.lit(r")(?!\p{L})"))
-    # Hashed on the side of the terms, so that texts are dealt out but never sorted, at any size.
-    places = once.join(spark.read.parquet(hits_at).hint("shuffle_hash"), "text_key").withColumn("found", matches(F.col("text"), pattern))
+    # The filter is true for all; with one on the side of the terms, Spark drops most texts without them before they are dealt out.
+    # Hashed on that side, so that texts are never sorted, at any size.
+    hits = spark.read.parquet(hits_at).where(F.size("kinds") > 0).hint("shuffle_hash")
+    places = once.join(hits, "text_key").withColumn("found", matches(F.col("text"), pattern))
+    with settings(spark, EARLY_FILTER):
+        more = Scratch(spark, "places-of-disclosing-terms").write(places.select("text_key", F.transform("found", lambda m: F.struct(
+            m.start.alias("start"), F.try_element_at("kinds", F.lower(m.value)).alias("kind"), m.stop.alias("stop"))).alias("more")))
     plain = F.transform("spans", lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.stop.alias("stop")))
-    more = places.select("text_key", F.transform("found", lambda m: F.struct(
-        m.start.alias("start"), F.try_element_at("kinds", F.lower(m.value)).alias("kind"), m.stop.alias("stop"))).alias("more"))
     # Words inside a pattern's match are covered by it.
     apart = F.filter("more", lambda m: m.kind.isNotNull() & ~F.exists("base", lambda b: (m.start < b.stop) & (b.start < m.stop)))
     return (base.select("doc_id", "text_key", plain.alias("base")).join(more, "text_key", "left")

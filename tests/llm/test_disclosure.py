@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pawhouse.llm import disclosure
 from pawhouse.llm.disclosure import KINDS, find_personal_data, redact
+from pawhouse.llm.scratch import EARLY_FILTER, Scratch
 from tests.llm.helpers import ODD_TEXTS, words
 
 BASE = {
@@ -118,3 +119,16 @@ def test_values_in_few_texts_are_not_paired_with_words(spark, monkeypatch):
     held = Counter(r.entity for r in paired if r.term == "write")
     assert sorted(held.values()) == [3, 3, 13]
     assert {r.entity for r in paired} == set(held)
+
+
+def test_most_texts_without_disclosing_terms_are_not_shuffled(spark, monkeypatch):
+    # A made-up name and address in six texts; the other texts hold neither.
+    texts = [f"{' '.join(words(k, 8))} write to zorblax the great at zor@example.com today {k}" for k in range(6)]
+    texts += [f"{' '.join(words(k, 30))} write to the great people at home today" for k in range(100, 200)]
+    planned, write = [], Scratch.write
+    monkeypatch.setattr(Scratch, "write", lambda self, frame: planned.append(frame._jdf.queryExecution().optimizedPlan().toString()) or write(self, frame))
+    monkeypatch.setitem(EARLY_FILTER, "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "0")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.spans] for r in find_personal_data(spark, docs).collect()}
+    assert found == {k: ["zorblax", "zor@example.com"] if k < 6 else [] for k in range(len(texts))}
+    assert any("might_contain" in plan for plan in planned)
